@@ -56,9 +56,21 @@ def fill_months(
     else:
         starts = counts.agg(F.min(F.year("month")).alias("_y0"))
     spine = starts.select(*keys, F.explode(months).alias("month"))
-    filled = spine.join(counts, [*keys, "month"], "left")
+    # Keys are matched null-safely: a NULL key (say, an unknown vehicle
+    # type) is a series of its own.
+    right = counts.select(
+        *[F.col(k).alias(f"__r_{k}") for k in keys],
+        F.col("month").alias("__r_month"),
+        *[F.col(v).alias(f"__r_{v}") for v in values],
+    )
+    cond = [F.col("month") == F.col("__r_month")] + [
+        F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys
+    ]
+    filled = spine.join(right, cond, "left")
     return filled.select(
-        *keys, "month", *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v) for v in values]
+        *keys,
+        "month",
+        *[F.coalesce(F.col(f"__r_{v}"), F.lit(0)).cast("long").alias(v) for v in values],
     )
 
 

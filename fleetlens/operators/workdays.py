@@ -237,8 +237,11 @@ class WorkCalendar:
             return self._weekdays_before_py(d)
         if d > self.hi:
             return self._weekdays_before_py(d) + self.total_correction
-        row = self.spine().where(F.col("date") == F.lit(d)).select("correction").first()
-        return self._weekdays_before_py(d) + int(row["correction"])
+        cache = self.__dict__.setdefault("_ordinal_cache", {})
+        if d not in cache:
+            row = self.spine().where(F.col("date") == F.lit(d)).select("correction").first()
+            cache[d] = self._weekdays_before_py(d) + int(row["correction"])
+        return cache[d]
 
     def overdue_cutoff(self, as_of: dt.date, threshold: int) -> dt.date:
         """The date ``C`` such that a start date has more than ``threshold``
