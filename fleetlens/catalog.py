@@ -36,13 +36,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, folder).sale``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, folder).sale``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``overrides`` replaces named tables with other frames (for example a
+    fact table together with the rows appended from the latest export)."""
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
 
     @property

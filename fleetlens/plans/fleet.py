@@ -54,11 +54,13 @@ def approx_distinct(c: str):
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K))
 
 
-def fleet_age_distribution(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def fleet_age_distribution(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, tables: Tables | None = None
+) -> DataFrame:
     """Sales with a valid plate and sale date, counted by plate province,
     vehicle type and age in years (as-of year minus sale year, clamped to
     1-8)."""
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     sales = tables.sale.where(rules.valid_plate("plate") & rules.valid_date("sale_date"))
     with_province = with_plate_region(
         sales.select("plate", "vehicle_type", "sale_date"), plate_regions(tables.plate_province)
@@ -70,10 +72,12 @@ def fleet_age_distribution(spark: SparkSession, folder: str, as_of: dt.date = AS
     )
 
 
-def owner_portrait(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def owner_portrait(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, tables: Tables | None = None
+) -> DataFrame:
     """Per identity-document region: sale rows by owner sex and age band,
     with a total per sex and overall. Rows are counted, not owners."""
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     owners = tables.sale.select("owner_id").where(identity.decodable("owner_id"))
     located = with_id_region(owners, id_regions(tables.id_area))
     decoded = with_owner_demographics(located, "owner_id", as_of).withColumn(

@@ -51,10 +51,12 @@ def overdue(candidates: DataFrame, calendar: WorkCalendar, as_of: dt.date, thres
     return candidates.where(F.col("start_date") < F.lit(cutoff))
 
 
-def overdue_vehicles(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def overdue_vehicles(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, tables: Tables | None = None
+) -> DataFrame:
     """Pending production and sale records older than the reminder threshold
     in working days, one row per record (repeats stay): ``vin, data_type``."""
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     calendar = WorkCalendar.from_table(spark, tables.calendar)
     threshold = reminder_days(tables.reminder)
     candidates = pending_candidates(tables.production, tables.sale)
@@ -66,10 +68,10 @@ def reminder_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return threshold_of(Tables(spark, folder).reminder)
 
 
-def record_totals(spark: SparkSession, folder: str) -> DataFrame:
+def record_totals(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Raw row counts of the production and sale tables before any screening,
     as one row with ``type`` 2."""
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     tagged = tagged_union(
         [(PRODUCTION_TYPE, tables.production.select()), (SALE_TYPE, tables.sale.select())], "t"
     )

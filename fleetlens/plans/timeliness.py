@@ -70,33 +70,33 @@ def _fact(tables: Tables, source: str) -> DataFrame:
     }[source]
 
 
-def _report(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    tables = Tables(spark, folder)
+def _report(spark: SparkSession, folder: str, source: str, tables: Tables | None = None) -> DataFrame:
+    tables = tables or Tables(spark, folder)
     calendar = WorkCalendar.from_table(spark, tables.calendar)
     events = reported_events(_fact(tables, source), LAYOUTS[source])
     return timeliness_report(events, calendar, BANDS[source])
 
 
-def production_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+def production_timeliness(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Per production date: reported production records by working-day lag,
     bands <=15, 16-30, 31-45, 46-60 and >60."""
-    return _report(spark, folder, "production")
+    return _report(spark, folder, "production", tables)
 
 
-def sale_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+def sale_timeliness(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Per sale date: reported sales by working-day lag, bands <=30, 31-60,
     61-90, 91-120 and >120. Plate and owner are not screened here."""
-    return _report(spark, folder, "sale")
+    return _report(spark, folder, "sale", tables)
 
 
-def repair_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+def repair_timeliness(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Per repair date: reported after-sale repairs by working-day lag."""
-    return _report(spark, folder, "repair")
+    return _report(spark, folder, "repair", tables)
 
 
-def retirement_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+def retirement_timeliness(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     """Per battery retirement date: reported retirements by working-day lag."""
-    return _report(spark, folder, "retirement")
+    return _report(spark, folder, "retirement", tables)
 
 
 def all_reported_events(tables: Tables, extra: dict[str, Sequence[str]] | None = None) -> DataFrame:

@@ -49,10 +49,12 @@ def _dates(df: DataFrame, expr: Column) -> DataFrame:
     return df.select(expr.alias("d"))
 
 
-def production_sales_trend(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def production_sales_trend(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF, tables: Tables | None = None
+) -> DataFrame:
     """Monthly produced and sold counts (report status ignored), each with
     its share of the year and growth against the same month a year earlier."""
-    tables = Tables(spark, folder)
+    tables = tables or Tables(spark, folder)
     return series_trend(
         [
             ("produce", _dates(tables.production, rules.timestamp_date("produced_at"))),
