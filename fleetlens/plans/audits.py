@@ -264,7 +264,7 @@ REPORT_STATUS_PROFILE_SQL = " UNION ALL ".join(
 
 EVENT_DATE_RANGE_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{source}' AS source, count(*) AS rows, min(d) AS first_event, max(d) AS last_event, "
-    f"count_if(d > DATE '{AS_OF}') AS after_as_of, count_if(r < d) AS report_before_event FROM "
+    f"count_if(d > DATE '{AS_OF}') AS after_as_of, count_if(coalesce(r < d, false)) AS report_before_event FROM "
     f"(SELECT {expr} AS d, {q.ts_date('reported_at')} AS r FROM {table}) WHERE d IS NOT NULL"
     for source, (table, expr) in _EVENT_SQL.items()
 )

@@ -218,7 +218,7 @@ def _late_sql() -> str:
     event = f"CASE kind {' '.join(cases)} END"
     day = q.typed_date("substr(export_file, length(split_part(export_file, '.', 1)) + length(split_part(export_file, '.', 2)) + 3, 10)")
     return (
-        f"SELECT kind, source_db, count_if(e IS NOT NULL) AS lines, count_if(x - e > 30) AS late FROM ("
+        f"SELECT kind, source_db, count_if(e IS NOT NULL) AS lines, count_if(coalesce(x - e > 30, false)) AS late FROM ("
         f"SELECT kind, source_db, {event} AS e, {day} AS x FROM (SELECT *, {f} AS f, "
         f"split_part(export_file, '.', 1) AS kind, split_part(export_file, '.', 2) AS source_db "
         f"FROM export_lines)) GROUP BY ALL"
