@@ -45,11 +45,16 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self.overrides = dict(overrides or {})
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.folder, name)
+        # Open each table once: a read lists the files and reads the Parquet
+        # footers, which on a large table is worth doing only once per job.
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.folder, name)
+        return self._opened[name]
 
     @property
     def production(self) -> DataFrame:

@@ -30,28 +30,41 @@ def decodable(c: ColumnLike) -> Column:
     return F.coalesce(c.rlike(DECODABLE_ID), F.lit(False))
 
 
-def sex(c: ColumnLike) -> Column:
-    """'M' or 'F' for a decodable document, else NULL."""
+def document_digits(c: ColumnLike) -> Column:
+    """The sex digit followed by the eight birth-date digits ``yyyyMMdd``
+    of a decodable document, else NULL. Both forms are tested once here, so
+    callers that need sex and birth date read this one column."""
     c = col(c)
-    digit = (
-        F.when(_is_18(c), F.substring(c, 17, 1))
-        .when(_is_15(c), F.substring(c, 15, 1))
-        .cast("int")
+    return F.when(_is_18(c), F.concat(F.substring(c, 17, 1), F.substring(c, 7, 8))).when(
+        _is_15(c), F.concat(F.substring(c, 15, 1), F.lit("19"), F.substring(c, 7, 6))
     )
+
+
+def sex_of_digits(digits: ColumnLike) -> Column:
+    """'M' or 'F' from ``document_digits``; NULL when there are none."""
+    digit = F.substring(col(digits), 1, 1).cast("int")
     return F.when(digit % 2 == 1, F.lit(MALE)).when(digit % 2 == 0, F.lit(FEMALE))
 
 
+def birth_of_digits(digits: ColumnLike) -> Column:
+    """The birth date from ``document_digits``; NULL when the digits are not
+    a real date."""
+    d = col(digits)
+    as_text = F.concat_ws(
+        "-", F.substring(d, 2, 4), F.substring(d, 6, 2), F.substring(d, 8, 2)
+    )
+    return F.when(d.isNotNull(), typed_date(as_text))
+
+
+def sex(c: ColumnLike) -> Column:
+    """'M' or 'F' for a decodable document, else NULL."""
+    return sex_of_digits(document_digits(c))
+
+
 def birth_date(c: ColumnLike) -> Column:
     """The encoded birth date, NULL when the form is not decodable or the
     digits are not a real date."""
-    c = col(c)
-    digits = F.when(_is_18(c), F.substring(c, 7, 8)).when(
-        _is_15(c), F.concat(F.lit("19"), F.substring(c, 7, 6))
-    )
-    as_text = F.concat_ws(
-        "-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    )
-    return F.when(digits.isNotNull(), typed_date(as_text))
+    return birth_of_digits(document_digits(c))
 
 
 def completed_years(start: ColumnLike, end: ColumnLike) -> Column:

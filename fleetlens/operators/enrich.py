@@ -49,15 +49,19 @@ def with_id_region(
 
 def with_owner_demographics(df: DataFrame, id_col: str, as_of: dt.date) -> DataFrame:
     """Add ``sex`` ('M'/'F'), ``birth_date`` and ``age`` (completed years at
-    ``as_of``; NULL for an unknown or future birth date)."""
-    birth = identity.birth_date(id_col)
-    return df.withColumns(
-        {
-            "sex": identity.sex(id_col),
-            "birth_date": birth,
-            "age": identity.completed_years(birth, F.lit(as_of)),
-        }
+    ``as_of``; NULL for an unknown or future birth date).
+
+    Each step is its own column: the document is matched once and the birth
+    date parsed once, and the later steps read those columns instead of
+    repeating the expressions they come from."""
+    digits = f"__{id_col}_digits"
+    staged = df.withColumn(digits, identity.document_digits(id_col))
+    staged = staged.withColumns(
+        {"sex": identity.sex_of_digits(digits), "birth_date": identity.birth_of_digits(digits)}
     )
+    return staged.withColumn(
+        "age", identity.completed_years("birth_date", F.lit(as_of))
+    ).drop(digits)
 
 
 def vehicle_models(registry: DataFrame, model: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetlens.catalog import Tables
 from fleetlens.functions import duckdb_rules as q
 from fleetlens.operators.screening import pending_events, pending_starts, tagged_union
 from fleetlens.operators.workdays import WorkCalendar
-from fleetlens.plans.timeliness import LAYOUTS, _EVENT_SQL, _RECORD_SQL, _fact
+from fleetlens.plans.timeliness import LAYOUTS, _EVENT_SQL, _RECORD_SQL, fact_table
 from fleetlens.sources.lookups import reminder_days, reminder_threshold as threshold_of
 
 AS_OF = dt.date(2027, 1, 8)
@@ -87,7 +87,7 @@ def pending_event_ages(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     tables = Tables(spark, folder)
     calendar = WorkCalendar.from_table(spark, tables.calendar)
     events = tagged_union(
-        [(source, pending_events(_fact(tables, source), layout)) for source, layout in LAYOUTS.items()],
+        [(source, pending_events(fact_table(tables, source), layout)) for source, layout in LAYOUTS.items()],
         "source",
     )
     aged = calendar.with_working_days_until(events, "event_date", as_of, "age_days")

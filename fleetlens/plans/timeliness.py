@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import Tables
+from fleetlens.catalog import PRODUCTION, REPAIR, RETIREMENT, SALE, Tables
 from fleetlens.functions import duckdb_rules as q
 from fleetlens.functions.numbers import percent
 from fleetlens.operators.enrich import with_plate_region
@@ -61,19 +61,19 @@ def timeliness_report(
     return on_time_split(banded, len(bounds) + 1, keys)
 
 
-def _fact(tables: Tables, source: str) -> DataFrame:
-    return {
-        "production": tables.production,
-        "sale": tables.sale,
-        "repair": tables.repair,
-        "retirement": tables.retirement,
-    }[source]
+# The fact table behind each source name.
+SOURCE_TABLES = {"production": PRODUCTION, "sale": SALE, "repair": REPAIR, "retirement": RETIREMENT}
+
+
+def fact_table(tables: Tables, source: str) -> DataFrame:
+    """The fact table of one source; only that table is opened."""
+    return tables[SOURCE_TABLES[source]]
 
 
 def _report(spark: SparkSession, folder: str, source: str, tables: Tables | None = None) -> DataFrame:
     tables = tables or Tables(spark, folder)
     calendar = WorkCalendar.from_table(spark, tables.calendar)
-    events = reported_events(_fact(tables, source), LAYOUTS[source])
+    events = reported_events(fact_table(tables, source), LAYOUTS[source])
     return timeliness_report(events, calendar, BANDS[source])
 
 
@@ -102,7 +102,7 @@ def retirement_timeliness(spark: SparkSession, folder: str, tables: Tables | Non
 def all_reported_events(tables: Tables, extra: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Reported events of the four fact tables, tagged with ``source``."""
     frames = [
-        (source, reported_events(_fact(tables, source), layout))
+        (source, reported_events(fact_table(tables, source), layout))
         for source, layout in LAYOUTS.items()
     ]
     return tagged_union(frames, "source")
