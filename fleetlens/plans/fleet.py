@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import Tables
 from fleetlens.functions import duckdb_rules as q
 from fleetlens.functions import identity, rules
 from fleetlens.operators.broadcast import checked_broadcast
+from fleetlens.operators.sequences import with_neighbours
 from fleetlens.operators.enrich import (
     vehicle_models,
     with_id_region,
@@ -274,9 +275,13 @@ def owner_fleet_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def vin_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
+def vin_ownership_history(spark: SparkSession, folder: str, pieces: int | None = None) -> DataFrame:
     """Owner history per vehicle in sale order, with the previous owner and
-    the days each owner held the vehicle."""
+    the days each owner held the vehicle.
+
+    Repeated entries collapse in a partial aggregate first. The ordering
+    itself is range-partitioned (``with_neighbours``), so a vehicle with a
+    very long history is spread over many tasks rather than one."""
     sale = Tables(spark, folder).sale
     entries = (
         sale.select(
@@ -287,16 +292,14 @@ def vin_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("vin_key").isNotNull() & F.col("sale_date").isNotNull())
         .distinct()
     )
-    order = Window.partitionBy("vin_key").orderBy(
-        F.col("sale_date").asc(), F.col("owner_id").asc_nulls_first()
-    )
-    return entries.select(
+    ordered = with_neighbours(entries, "vin_key", ["sale_date", "owner_id"], "owner_id", "sale_date", pieces)
+    return ordered.select(
         "vin_key",
-        F.row_number().over(order).cast("int").alias("seq"),
+        "seq",
         "sale_date",
         "owner_id",
-        F.lag("owner_id").over(order).alias("previous_owner"),
-        F.datediff(F.lead("sale_date").over(order), F.col("sale_date")).alias("held_days"),
+        F.col("previous_owner_id").alias("previous_owner"),
+        F.datediff(F.col("next_sale_date"), F.col("sale_date")).alias("held_days"),
     )
 
 

@@ -118,9 +118,10 @@ def unsold_inventory(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
     enterprise and calendar days since production."""
     tables = Tables(spark, folder)
     stock = produced(tables.production).where(F.col("produced_date") <= F.lit(as_of))
+    # Distinct keys: a vehicle with many sale rows is one row in the join.
     sold = _keyed(tables.sale, rules.typed_date("sale_date").alias("d")).where(
         F.col("d") <= F.lit(as_of)
-    ).select("vin_key")
+    ).select("vin_key").distinct()
     unsold = stock.join(sold, "vin_key", "left_anti")
     age = F.datediff(F.lit(as_of), F.col("produced_date"))
     band = F.when(age.between(*STOCK_AGE_BANDS[0][1:]), STOCK_AGE_BANDS[0][0])
