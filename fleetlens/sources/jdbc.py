@@ -33,7 +33,7 @@ from fleetlens.sources.sinks import stamp
 # Rows per insert batch when writing.
 WRITE_BATCH_ROWS = 10_000
 
-_NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_.]*\z")
+_NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_.]*\Z")
 
 
 @dataclass(frozen=True)
