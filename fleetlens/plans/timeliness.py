@@ -205,6 +205,36 @@ def sale_timeliness_by_province(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def department_reporting_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reporting department, fact table and event month: reported
+    records, how many came within the table's on-time band (the first lag
+    band) and the on-time rate. Reports are published per department, so
+    this is the figure a department is measured by.
+
+    The four tables are unioned before the lag lookups, so one broadcast of
+    the holiday spine and one shuffle serve all of them."""
+    tables = Tables(spark, folder)
+    calendar = WorkCalendar.from_table(spark, tables.calendar)
+    frames = [
+        (source, reported_events(fact_table(tables, source), layout, extra=["depart_code"]))
+        for source, layout in LAYOUTS.items()
+    ]
+    lags = calendar.with_working_days(tagged_union(frames, "source"), "event_date", "report_date", "lag")
+    limit = None
+    for source, bounds in BANDS.items():
+        cond = F.col("source") == source
+        limit = F.when(cond, bounds[0]) if limit is None else limit.when(cond, bounds[0])
+    return (
+        lags.groupBy("depart_code", "source", F.trunc("event_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") <= limit).alias("on_time"),
+        )
+        .withColumn("late", F.col("rows") - F.col("on_time"))
+        .withColumn("on_time_rate", percent("on_time", "rows"))
+    )
+
+
 # -- the same results in DuckDB SQL, as an independent check ----------------
 
 _RECORD_SQL = {"production": "vin", "sale": "vin", "repair": "record_key", "retirement": "record_key"}
@@ -293,3 +323,15 @@ SALE_TIMELINESS_BY_PROVINCE_SQL = (
     f"count_if(lag <= 30) AS on_time, count_if(lag > 30) AS late FROM lags "
     f"LEFT JOIN pl ON pl.license_initial = substr(lags.plate, 1, 1) GROUP BY ALL"
 )
+
+_ON_TIME_LIMIT_SQL = "CASE source " + " ".join(
+    f"WHEN '{source}' THEN {bounds[0]}" for source, bounds in BANDS.items()
+) + " END"
+
+DEPARTMENT_REPORTING_SCORECARD_SQL = (
+    f"{lags_sql(list(LAYOUTS), extra=', depart_code')} SELECT depart_code, source, "
+    f"CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS rows, "
+    f"count_if(lag <= {_ON_TIME_LIMIT_SQL}) AS on_time, count_if(lag > {_ON_TIME_LIMIT_SQL}) AS late, "
+    f"{q.percent(f'count_if(lag <= {_ON_TIME_LIMIT_SQL})', 'count(*)')} AS on_time_rate "
+    f"FROM lags GROUP BY ALL"
+)
