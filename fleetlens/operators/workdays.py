@@ -76,35 +76,41 @@ class WorkCalendar:
     """Working-day lookups for one holiday table (one row per date, columns
     ``holiday`` date and ``type`` int; see ``latest_calendar``)."""
 
-    def __init__(self, spark: SparkSession, holidays: DataFrame):
+    def __init__(self, spark: SparkSession, holidays: DataFrame, listed: DataFrame | None = None):
+        """``listed`` is any frame with the same set of ``holiday`` dates
+        (for example the raw table before deduplication); its bounds are
+        read with one global min/max instead of a grouped pass."""
         self.spark = spark
         self.holidays = holidays
-        weekend = is_weekend("holiday")
-        delta = (
-            F.when(~weekend & (F.col("type") == DAY_OFF), -1)
-            .when(weekend & (F.col("type") == MAKE_UP_DAY), 1)
-            .otherwise(0)
-        )
-        bounds = holidays.agg(
-            F.min("holiday").alias("lo"),
-            F.max("holiday").alias("hi"),
-            F.coalesce(F.sum(delta), F.lit(0)).alias("total"),
+        bounds = (listed if listed is not None else holidays).agg(
+            F.min("holiday").alias("lo"), F.max("holiday").alias("hi")
         ).first()
         if bounds is None or bounds["lo"] is None:
             # No holidays: only weekdays work. A one-day spine keeps the code
             # path the same; its correction is 0.
             self.lo = self.hi = ORIGIN
-            self.total_correction = 0
+            self._total_correction: int | None = 0
         else:
             self.lo, self.hi = bounds["lo"], bounds["hi"]
-            self.total_correction = int(bounds["total"])
+            self._total_correction = None
         # Spine covers [lo, hi + 1]: at hi + 1 the correction is the total.
         self.span_days = (self.hi - self.lo).days + 2
         self._spine: DataFrame | None = None
 
     @classmethod
     def from_table(cls, spark: SparkSession, work_calendar: DataFrame) -> "WorkCalendar":
-        return cls(spark, latest_calendar(work_calendar))
+        listed = work_calendar.where(F.col("holiday").isNotNull()).select("holiday")
+        return cls(spark, latest_calendar(work_calendar), listed)
+
+    @property
+    def total_correction(self) -> int:
+        """The holiday correction after the last listed day (read from the
+        spine on first use; the per-row lookups do not need it)."""
+        if self._total_correction is None:
+            after = self.hi + dt.timedelta(days=1)
+            row = self.spine().where(F.col("date") == F.lit(after)).select("correction").first()
+            self._total_correction = int(row["correction"])
+        return self._total_correction
 
     # -- the correction spine -------------------------------------------------
     def spine(self) -> DataFrame:
