@@ -108,10 +108,25 @@ class WorkCalendar:
         spine on first use; the per-row lookups do not need it)."""
         if self._total_correction is None:
             after = self.hi + dt.timedelta(days=1)
-            row = self.spine().where(F.col("date") == F.lit(after)).select("correction").first()
-            self._total_correction = int(row["correction"])
+            self._total_correction = self._corrections([after])[after]
         return self._total_correction
 
+    def _corrections(self, dates: list[dt.date]) -> dict[dt.date, int]:
+        """The spine's correction at each of a few dates inside its span,
+        read with one small job for all dates not seen before."""
+        cache = self.__dict__.setdefault("_correction_cache", {})
+        missing = sorted({d for d in dates if d not in cache})
+        if missing:
+            rows = (
+                self.spine()
+                .where(F.col("date").isin([F.lit(d) for d in missing]))
+                .select("date", "correction")
+                .collect()
+            )
+            for row in rows:
+                cache[row["date"]] = int(row["correction"])
+        return {d: cache[d] for d in dates}
+
     # -- the correction spine -------------------------------------------------
     def spine(self) -> DataFrame:
         """``date, is_working, correction, ordinal`` for every day in
@@ -243,11 +258,7 @@ class WorkCalendar:
             return self._weekdays_before_py(d)
         if d > self.hi:
             return self._weekdays_before_py(d) + self.total_correction
-        cache = self.__dict__.setdefault("_ordinal_cache", {})
-        if d not in cache:
-            row = self.spine().where(F.col("date") == F.lit(d)).select("correction").first()
-            cache[d] = self._weekdays_before_py(d) + int(row["correction"])
-        return cache[d]
+        return self._weekdays_before_py(d) + self._corrections([d])[d]
 
     def overdue_cutoff(self, as_of: dt.date, threshold: int) -> dt.date:
         """The date ``C`` such that a start date has more than ``threshold``
@@ -258,24 +269,39 @@ class WorkCalendar:
         ``ordinal(as_of) - threshold``. A fact filter on ``start < C`` then
         needs no join at all.
         """
-        target = self.ordinal_of(as_of) - threshold
-        # Earliest D with ordinal(D) >= target = day after the working day
-        # with ordinal target - 1.
-        n = target - 1
+        return self.overdue_cutoffs(as_of, [threshold])[threshold]
+
+    def overdue_cutoffs(self, as_of: dt.date, thresholds: list[int]) -> dict[int, dt.date]:
+        """``overdue_cutoff`` for several thresholds: the corrections they
+        need are read in one small job and the working days inside the
+        holiday span in one more."""
+        after_last = self.hi + dt.timedelta(days=1)
+        self._corrections([as_of, after_last] if self.lo < as_of <= self.hi else [after_last])
+        base = self.ordinal_of(as_of)
         first, after = self._edges()
-        if n < first or n >= after:
-            shift = 0 if n < first else self.total_correction
-            weeks, rem = divmod(n - shift, 5)
-            nth = ORIGIN + dt.timedelta(days=weeks * 7 + rem)
-        else:
-            row = (
+        # Earliest D with ordinal(D) >= base - t = the day after the working
+        # day with ordinal base - t - 1.
+        targets = {t: base - t - 1 for t in thresholds}
+        inside = {n for n in targets.values() if first <= n < after}
+        found: dict[int, dt.date] = {}
+        if inside:
+            rows = (
                 self.spine()
-                .where(F.col("is_working") & (F.col("ordinal") == F.lit(n)))
-                .select("date")
-                .first()
+                .where(F.col("is_working") & F.col("ordinal").isin([F.lit(n) for n in sorted(inside)]))
+                .select("ordinal", "date")
+                .collect()
             )
-            nth = row["date"]
-        return nth + dt.timedelta(days=1)
+            found = {int(r["ordinal"]): r["date"] for r in rows}
+        out = {}
+        for t, n in targets.items():
+            if n in found:
+                nth = found[n]
+            else:
+                shift = 0 if n < first else self.total_correction
+                weeks, rem = divmod(n - shift, 5)
+                nth = ORIGIN + dt.timedelta(days=weeks * 7 + rem)
+            out[t] = nth + dt.timedelta(days=1)
+        return out
 
     # -- the calendar as a table ------------------------------------------------
     def calendar(self, start: dt.date, end: dt.date) -> DataFrame:

@@ -114,7 +114,7 @@ def pending_backlog_by_enterprise(
     tables = Tables(spark, folder)
     calendar = WorkCalendar.from_table(spark, tables.calendar)
     # older_than[b]: starts with more than b working days of age.
-    older_than = {b: F.lit(calendar.overdue_cutoff(as_of, b)) for b in BACKLOG_BANDS}
+    older_than = {b: F.lit(c) for b, c in calendar.overdue_cutoffs(as_of, list(BACKLOG_BANDS)).items()}
     start = F.col("start_date")
     b1, b2, b3 = BACKLOG_BANDS
     rows = pending_starts(tables.production, PRODUCTION_START, extra=["enterprise_code"])
