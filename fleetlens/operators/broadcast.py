@@ -3,8 +3,10 @@
 Lookup tables are reduced to one row per key before a join. Their size is
 checked with a count before the broadcast hint is applied; a lookup that has
 grown past the limit is joined by shuffle instead (and adaptive execution may
-still broadcast it at run time). Counts are remembered per plan for the life
-of the process, so repeated jobs over the same lookup pay for one count.
+still broadcast it at run time). Counts are remembered per plan and per set
+of input files, so repeated jobs over the same lookup pay for one count, and
+a lookup whose files were replaced (Spark writes new file names) is counted
+again.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 # this stays far below executor memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_known_counts: dict[int, int] = {}
+_known_counts: dict[tuple[int, tuple[str, ...]], int] = {}
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    key = df.semanticHash()
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
     rows = _known_counts.get(key)
     if rows is None:
         rows = df.count()

@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from fleetlens.operators.broadcast import checked_broadcast
 from fleetlens.plans import audits, exports, fleet, lifecycle, reminders, timeliness, trends
 
 JOBS = [
@@ -44,3 +45,13 @@ def test_status_filter_reaches_the_scan(spark, small_folder):
 def test_overdue_needs_no_join(spark, small_folder):
     plan = _plan(reminders.overdue_vehicles(spark, small_folder))
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_broadcast_check_counts_again_when_files_change(spark, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.range(5).write.parquet(path)
+    small = checked_broadcast(spark.read.parquet(path), max_rows=10)
+    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
+    spark.range(50).write.mode("overwrite").parquet(path)
+    grown = checked_broadcast(spark.read.parquet(path), max_rows=10)
+    assert "ResolvedHint" not in grown._jdf.queryExecution().analyzed().toString()
