@@ -215,6 +215,71 @@ def retirement_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     return aged.groupBy("chemistry", "years").agg(F.count(F.lit(1)).alias("n"))
 
 
+# A measured quantity (kWh, kg, percent): a decimal number with at most three
+# decimals; anything else is unknown.
+QUANTITY_SHAPE = r"\A-?[0-9]+(\.[0-9]{1,3})?\z"
+
+# State-of-health bands at retirement, in percent: (label, lower bound
+# inclusive, upper bound exclusive); packs with no readable value are
+# "unknown".
+HEALTH_BANDS = (("<50", None, 50), ("50-59", 50, 60), ("60-69", 60, 70), ("70-79", 70, 80), (">=80", 80, None))
+HEALTH_UNKNOWN = "unknown"
+
+
+def parse_quantity(c: str) -> F.Column:
+    return F.when(F.col(c).rlike(QUANTITY_SHAPE), F.col(c).cast("decimal(18,3)"))
+
+
+def recycler_monthly_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery retirements per recycler and month of retirement, with the
+    capacity (kWh) and weight (kg) handed over: what each recycler has to
+    take in. Copies of a retirement (same id) count once; values that are
+    not numbers are left out of the totals."""
+    dated = Tables(spark, folder).retirement.select(
+        "recycler_code",
+        F.trunc(rules.typed_date("retire_date"), "month").alias("month"),
+        "id",
+        parse_quantity("capacity_kwh").alias("capacity"),
+        parse_quantity("weight_kg").alias("weight"),
+    ).where(F.col("month").isNotNull())
+    # Copies agree on every column; the partial aggregate folds them
+    # map-side, however many there are.
+    once = dated.groupBy("recycler_code", "month", "id").agg(
+        F.max("capacity").alias("capacity"), F.max("weight").alias("weight")
+    )
+    return once.groupBy("recycler_code", "month").agg(
+        F.count(F.lit(1)).alias("retirements"),
+        F.coalesce(F.sum("capacity"), F.lit(0)).cast("decimal(24,3)").alias("capacity_kwh"),
+        F.coalesce(F.sum("weight"), F.lit(0)).cast("decimal(24,3)").alias("weight_kg"),
+    )
+
+
+def retirement_health_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Retired battery packs by chemistry and state of health at retirement
+    (percent of original capacity), with the capacity they still carry:
+    packs retired in good health are candidates for second use. Copies of a
+    retirement count once."""
+    soh = parse_quantity("soh_pct")
+    band = None
+    for label, lo, hi in HEALTH_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("soh") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("soh") < hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    retired = Tables(spark, folder).retirement.select(
+        "chemistry", "id", soh.alias("soh"), parse_quantity("capacity_kwh").alias("capacity")
+    )
+    once = retired.groupBy("chemistry", "id").agg(
+        F.max("soh").alias("soh"), F.max("capacity").alias("capacity")
+    )
+    return once.groupBy("chemistry", band.otherwise(HEALTH_UNKNOWN).alias("soh_band")).agg(
+        F.count(F.lit(1)).alias("retirements"),
+        F.coalesce(F.sum("capacity"), F.lit(0)).cast("decimal(24,3)").alias("capacity_kwh"),
+    )
+
+
 # -- the same results in DuckDB SQL, as an independent check ----------------
 
 def _vk(t: str = "") -> str:
@@ -292,3 +357,23 @@ RETIREMENT_AGE_PROFILE_SQL = (
     f"SELECT chemistry, CASE WHEN f <= r THEN CAST(year(r) - year(f) - (CASE WHEN (month(r), day(r)) < "
     f"(month(f), day(f)) THEN 1 ELSE 0 END) AS INTEGER) END AS years, count(*) AS n FROM a GROUP BY ALL"
 )
+
+_QUANTITY_SQL = "(CASE WHEN regexp_full_match({c}, '-?[0-9]+([.][0-9]{{1,3}})?') THEN CAST({c} AS DECIMAL(18,3)) END)"
+
+RECYCLER_MONTHLY_INTAKE_SQL = (
+    f"WITH one AS (SELECT DISTINCT ON (id) * FROM battery_retirement WHERE {q.valid_date('retire_date')}) "
+    f"SELECT recycler_code, CAST(date_trunc('month', {q.typed_date('retire_date')}) AS DATE) AS month, "
+    f"count(*) AS retirements, "
+    f"CAST(coalesce(sum({_QUANTITY_SQL.format(c='capacity_kwh')}), 0) AS DECIMAL(24,3)) AS capacity_kwh, "
+    f"CAST(coalesce(sum({_QUANTITY_SQL.format(c='weight_kg')}), 0) AS DECIMAL(24,3)) AS weight_kg "
+    f"FROM one GROUP BY ALL"
+)
+
+RETIREMENT_HEALTH_PROFILE_SQL = (
+    f"WITH one AS (SELECT DISTINCT ON (id) chemistry, {_QUANTITY_SQL.format(c='soh_pct')} AS soh, "
+    f"{_QUANTITY_SQL.format(c='capacity_kwh')} AS capacity FROM battery_retirement) "
+    "SELECT chemistry, CASE WHEN soh < 50 THEN '<50' WHEN soh < 60 THEN '50-59' WHEN soh < 70 THEN '60-69' "
+    "WHEN soh < 80 THEN '70-79' WHEN soh >= 80 THEN '>=80' ELSE 'unknown' END AS soh_band, "
+    "count(*) AS retirements, CAST(coalesce(sum(capacity), 0) AS DECIMAL(24,3)) AS capacity_kwh "
+    "FROM one GROUP BY ALL"
+)
