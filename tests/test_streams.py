@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import duck_over
 from fleetlens.catalog import CALENDAR, PRODUCTION, SALE
 from fleetlens.plans.reload import hourly_reload
 from fleetlens.streaming import jobs
@@ -102,3 +103,22 @@ def test_reload_resumes_without_redoing_steps(spark, tmp_path, small_folder):
     assert first == second
     for root, mtime in markers.items():
         assert os.path.getmtime(os.path.join(root, "_SUCCESS")) == mtime, root
+
+    # The published totals count the stored rows plus the appended export
+    # lines of each kind, counted here by DuckDB.
+    con = duck_over(small_folder)
+
+    def expected(table, kind):
+        stored = con.execute(f"SELECT count(*) FROM {table}").fetchall()[0][0]
+        lines = con.execute(
+            f"SELECT count(*) FROM export_lines WHERE split_part(export_file, '.', 1) = '{kind}'"
+        ).fetchall()[0][0]
+        return stored + lines
+
+    totals = spark.read.parquet(os.path.join(output, "reports", "record_totals", "type=2")).collect()
+    assert [(r.production_total, r.sale_total) for r in totals] == [
+        (expected(PRODUCTION, "veh_produce"), expected(SALE, "veh_sale"))
+    ]
+    report = spark.read.parquet(os.path.join(output, "reports", "production_timeliness"))
+    assert report.columns[:2] == ["id", "create_time"] and report.columns[-1] == "depart_id"
+    assert report.select("id").distinct().count() == report.count()
