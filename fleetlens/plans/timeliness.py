@@ -235,6 +235,28 @@ def department_reporting_scorecard(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def dealer_reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dealer and sale month: reported sales, how many came within the
+    sale on-time band (30 working days), how many later, the on-time rate
+    and the longest delay. Sales are reported by the selling dealer, so this
+    is where a late sale report can be chased."""
+    tables = Tables(spark, folder)
+    calendar = WorkCalendar.from_table(spark, tables.calendar)
+    events = reported_events(tables.sale, SALE_EVENTS, extra=["dealer_code"])
+    lags = calendar.with_working_days(events, "event_date", "report_date", "lag")
+    on_time_limit = EVENT_BANDS[0]
+    return (
+        lags.groupBy("dealer_code", F.trunc("event_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("lag") <= on_time_limit).alias("on_time"),
+            F.count_if(F.col("lag") > on_time_limit).alias("late"),
+            F.max("lag").alias("max_lag"),
+        )
+        .withColumn("on_time_rate", percent("on_time", "rows"))
+    )
+
+
 # -- the same results in DuckDB SQL, as an independent check ----------------
 
 _RECORD_SQL = {"production": "vin", "sale": "vin", "repair": "record_key", "retirement": "record_key"}
@@ -335,3 +357,11 @@ DEPARTMENT_REPORTING_SCORECARD_SQL = (
     f"{q.percent(f'count_if(lag <= {_ON_TIME_LIMIT_SQL})', 'count(*)')} AS on_time_rate "
     f"FROM lags GROUP BY ALL"
 )
+
+DEALER_REPORTING_DELAY_SQL = (
+    f"{lags_sql(['sale'], extra=', dealer_code')} SELECT dealer_code, "
+    f"CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS rows, "
+    f"count_if(lag <= {EVENT_BANDS[0]}) AS on_time, count_if(lag > {EVENT_BANDS[0]}) AS late, "
+    f"CAST(max(lag) AS INTEGER) AS max_lag, "
+    f"{q.percent(f'count_if(lag <= {EVENT_BANDS[0]})', 'count(*)')} AS on_time_rate FROM lags GROUP BY ALL"
+)
