@@ -105,19 +105,13 @@ def reminder_due_dates(spark: SparkSession, folder: str) -> DataFrame:
     return due.select("vin", "data_type", "start_date", "due_date")
 
 
-def pending_backlog_by_enterprise(
-    spark: SparkSession, folder: str, as_of: dt.date = AS_OF
-) -> DataFrame:
-    """Pending production reports per enterprise by working days waiting:
-    bands <=5, 6-15, 16-60 and >60. Each band edge is a cutoff date, so the
-    banding is a date comparison on the scan."""
-    tables = Tables(spark, folder)
-    calendar = WorkCalendar.from_table(spark, tables.calendar)
-    # older_than[b]: starts with more than b working days of age.
-    older_than = {b: F.lit(c) for b, c in calendar.overdue_cutoffs(as_of, list(BACKLOG_BANDS)).items()}
+def backlog_counts(rows: DataFrame, cutoffs: dict[int, dt.date]) -> DataFrame:
+    """Pending rows (``enterprise_code, start_date``) per enterprise in the
+    backlog bands, given the cut-off date of each band edge (a start before
+    ``cutoffs[b]`` has more than ``b`` working days of age)."""
+    older_than = {b: F.lit(c) for b, c in cutoffs.items()}
     start = F.col("start_date")
     b1, b2, b3 = BACKLOG_BANDS
-    rows = pending_starts(tables.production, PRODUCTION_START, extra=["enterprise_code"])
     return rows.groupBy("enterprise_code").agg(
         F.count(F.lit(1)).alias("pending"),
         F.count_if(start >= older_than[b1]).alias("band_1"),
@@ -127,6 +121,19 @@ def pending_backlog_by_enterprise(
     )
 
 
+def pending_backlog_by_enterprise(
+    spark: SparkSession, folder: str, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Pending production reports per enterprise by working days waiting:
+    bands <=5, 6-15, 16-60 and >60. Each band edge is a cutoff date, so the
+    banding is a date comparison on the scan."""
+    tables = Tables(spark, folder)
+    calendar = WorkCalendar.from_table(spark, tables.calendar)
+    cutoffs = calendar.overdue_cutoffs(as_of, list(BACKLOG_BANDS))
+    rows = pending_starts(tables.production, PRODUCTION_START, extra=["enterprise_code"])
+    return backlog_counts(rows, cutoffs)
+
+
 # -- the same results in DuckDB SQL, as an independent check ----------------
 
 def _threshold_sql() -> str:

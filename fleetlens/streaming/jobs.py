@@ -19,12 +19,12 @@ from fleetlens.catalog import CALENDAR, EXPORT_LINES, PRODUCTION, REPAIR, RETIRE
 from fleetlens.functions import duckdb_rules as q
 from fleetlens.functions import rules
 from fleetlens.operators.enrich import with_plate_region
-from fleetlens.operators.screening import reported_events, tagged_union
+from fleetlens.operators.screening import pending_starts, reported_events, tagged_union
 from fleetlens.operators.summaries import band_conditions
 from fleetlens.operators.workdays import WorkCalendar
 from fleetlens.plans.exports import EXPORT_KINDS, parsed_export
-from fleetlens.plans.reminders import AS_OF, overdue, pending_candidates
-from fleetlens.plans.reminders import OVERDUE_VEHICLES_SQL, RECORD_TOTALS_SQL
+from fleetlens.plans.reminders import AS_OF, BACKLOG_BANDS, PRODUCTION_START, backlog_counts, overdue, pending_candidates
+from fleetlens.plans.reminders import OVERDUE_VEHICLES_SQL, PENDING_BACKLOG_BY_ENTERPRISE_SQL, RECORD_TOTALS_SQL
 from fleetlens.plans.timeliness import BANDS, LAYOUTS, lags_sql
 from fleetlens.sources import sinks
 from fleetlens.sources.dumps import export_kind, export_source_db
@@ -201,6 +201,30 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return log.groupBy("sale_date", "province").agg(F.max_by("n", "batch").alias("n"))
 
 
+def stream_pending_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Pending production reports per enterprise and waiting band at
+    ``as_of``, kept current as production files land. The band edges are
+    cut-off dates read once from the calendar, so each batch is a filter and
+    a partial aggregate with no calendar lookup per row; the published table
+    is replaced by each batch's complete result (one row per enterprise)."""
+    base = stream_folder(spark, "pending_backlog", f"{folder}|{as_of}")
+    calendar = WorkCalendar.from_table(spark, Tables(spark, folder)[CALENDAR])
+    cutoffs = calendar.overdue_cutoffs(as_of, list(BACKLOG_BANDS))
+    rows = pending_starts(
+        read_table_stream(spark, folder, PRODUCTION), PRODUCTION_START, extra=["enterprise_code"]
+    )
+    counts = backlog_counts(rows, cutoffs)
+    published = os.path.join(base, "published")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.replace_table(batch, published)
+
+    run_available(
+        counts.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(base, "checkpoint")
+    )
+    return spark.read.parquet(published)
+
+
 # Late-data policy of the watermarked timeliness counts: a day's window
 # closes this long after the newest event time seen.
 WATERMARK_DELAY = "30 days"
@@ -274,3 +298,5 @@ STREAM_DAILY_SALES_SQL = (
     "LEFT JOIN pl ON pl.license_initial = (CASE WHEN length(s.plate) >= 1 THEN substr(s.plate, 1, 1) END) "
     f"WHERE {q.valid_date('s.sale_date')} GROUP BY ALL"
 )
+
+STREAM_PENDING_BACKLOG_SQL = PENDING_BACKLOG_BY_ENTERPRISE_SQL
