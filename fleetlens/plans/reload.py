@@ -75,7 +75,9 @@ def hourly_reload(
     published table: ``step, target, rows``.
 
     ``output`` is the reload's folder (by default one per input folder under
-    the shared state folder, so that a rerun resumes the same reload)."""
+    the shared state folder). Each export gets its own subfolder named by its
+    id, so a rerun of the same export resumes where it stopped and a newer
+    export is computed afresh."""
     tables = Tables(spark, folder)
     base = output or os.path.join(
         state_root(spark), "reload", hashlib.sha1(folder.encode()).hexdigest()[:16]
@@ -103,8 +105,12 @@ def hourly_reload(
     step("export counts", os.path.join(base, "export_counts", run),
          lambda: sinks.replace_table(export_consolidate(spark, folder), os.path.join(base, "export_counts", run)))
 
+    # Everything after the append belongs to this export: a rerun of the same
+    # export resumes here, and the next export starts a fresh folder.
+    run_root = os.path.join(base, f"export={run}")
+
     # 2. Refresh the holiday calendar from the feed (replaced whole, no stamps).
-    holidays_path = os.path.join(base, "holidays")
+    holidays_path = os.path.join(run_root, "holidays")
     step("holidays", holidays_path,
          lambda: sinks.replace_table(rebuilt_holidays(tables.holiday_feed), holidays_path))
 
@@ -119,7 +125,7 @@ def hourly_reload(
         ).select(*fact_columns[table])
         overrides[table] = tables[table].unionByName(added)
     current = Tables(spark, folder, overrides)
-    reports = os.path.join(base, "reports")
+    reports = os.path.join(run_root, "reports")
     for name, job in REPORTS.items():
         target = os.path.join(reports, name)
         step(name, target, lambda job=job, target=target: sinks.publish_snapshot(

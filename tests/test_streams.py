@@ -115,10 +115,39 @@ def test_reload_resumes_without_redoing_steps(spark, tmp_path, small_folder):
         ).fetchall()[0][0]
         return stored + lines
 
-    totals = spark.read.parquet(os.path.join(output, "reports", "record_totals", "type=2")).collect()
+    targets = {step: target for step, target, _ in first}
+    totals = spark.read.parquet(targets["record_totals"]).collect()
     assert [(r.production_total, r.sale_total) for r in totals] == [
         (expected(PRODUCTION, "veh_produce"), expected(SALE, "veh_sale"))
     ]
-    report = spark.read.parquet(os.path.join(output, "reports", "production_timeliness"))
+    report = spark.read.parquet(targets["production_timeliness"])
     assert report.columns[:2] == ["id", "create_time"] and report.columns[-1] == "depart_id"
     assert report.select("id").distinct().count() == report.count()
+
+
+def test_reload_of_a_newer_export_recomputes(spark, tmp_path, small_folder):
+    folder = str(tmp_path / "tables")
+    for name in os.listdir(small_folder):
+        if name.endswith(".parquet"):
+            spark.read.parquet(os.path.join(small_folder, name)).write.parquet(os.path.join(folder, name))
+    output = str(tmp_path / "reload")
+    first = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
+
+    # The next export: the same lines, stamped with a later hour (made up for
+    # the test), replace the export table.
+    lines = spark.read.parquet(os.path.join(folder, "export_lines.parquet"))
+    later = lines.withColumn(
+        "export_file",
+        F.regexp_replace("export_file", r"\.[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}\.", ".2099-01-01T00."),
+    )
+    later.write.parquet(os.path.join(folder, "export_lines_next.parquet"))
+    spark.read.parquet(os.path.join(folder, "export_lines_next.parquet")).write.mode("overwrite").parquet(
+        os.path.join(folder, "export_lines.parquet")
+    )
+    second = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
+    assert second["production_timeliness"] != first["production_timeliness"]
+    assert "2099-01-01T00" in second["record_totals"]
+    # Both exports carry the same number of lines, so the totals agree.
+    a = spark.read.parquet(first["record_totals"]).select("production_total", "sale_total").collect()
+    b = spark.read.parquet(second["record_totals"]).select("production_total", "sale_total").collect()
+    assert a == b
