@@ -17,6 +17,29 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Target size of one shuffle partition: large enough that per-task overhead
+# is small, small enough to sort and aggregate without heavy spilling in a
+# few GB of executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+# Every map task writes one block per reduce partition, so the count is
+# capped: past this, more partitions cost more in shuffle bookkeeping than
+# they save in spilling.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """A shuffle partition count for jobs whose largest shuffle moves about
+    ``shuffle_bytes``: one partition per ``partition_bytes``, within bounds.
+
+    Size it from what crosses the network, not from the input: the reports
+    aggregate map-side and shuffle a small fraction of what they scan, while
+    whole-row jobs (state merges, the duplicate audit, ordered histories)
+    shuffle roughly the scanned columns. Adaptive execution merges partitions
+    of the small shuffles, so erring high within the bounds costs little."""
+    wanted = -(-shuffle_bytes // partition_bytes)
+    return min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted))
+
 
 def build_session(
     master: str | None = None,
@@ -28,8 +51,8 @@ def build_session(
 
     ``master`` is only set when given, so that ``spark-submit`` decides on a
     cluster. ``shuffle_partitions`` should be sized so that one partition of
-    the largest shuffle fits comfortably in executor memory; AQE then merges
-    the small ones.
+    the largest shuffle fits comfortably in executor memory
+    (``shuffle_partitions_for``); AQE then merges the small ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +63,7 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:

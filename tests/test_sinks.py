@@ -77,3 +77,4 @@ def test_valid_and_rejects(spark):
     rejects = spark.read.parquet(f"{base}/rejects").collect()
     assert [(r["n"], r["reasons"]) for r in rejects] == [(2, ["plate"])]
     assert F is not None
+
