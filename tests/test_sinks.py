@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from fleetlens.sources import sinks
 
@@ -76,5 +75,4 @@ def test_valid_and_rejects(spark):
     assert spark.read.parquet(f"{base}/valid").columns == ["n"]
     rejects = spark.read.parquet(f"{base}/rejects").collect()
     assert [(r["n"], r["reasons"]) for r in rejects] == [(2, ["plate"])]
-    assert F is not None
 
