@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-
 from fleetlens.sources import sinks
 
 RUN = dt.datetime(2027, 1, 8, 1, 0)
