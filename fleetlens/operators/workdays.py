@@ -72,6 +72,9 @@ def latest_calendar(work_calendar: DataFrame) -> DataFrame:
     )
 
 
+_CALENDARS: dict[tuple, "WorkCalendar"] = {}
+
+
 class WorkCalendar:
     """Working-day lookups for one holiday table (one row per date, columns
     ``holiday`` date and ``type`` int; see ``latest_calendar``)."""
@@ -99,8 +102,20 @@ class WorkCalendar:
 
     @classmethod
     def from_table(cls, spark: SparkSession, work_calendar: DataFrame) -> "WorkCalendar":
-        listed = work_calendar.where(F.col("holiday").isNotNull()).select("holiday")
-        return cls(spark, latest_calendar(work_calendar), listed)
+        """The calendar of a holiday table. Jobs in one application that read
+        the same table (same plan and same files) share one calendar, so its
+        bounds and cut-off lookups run once, not once per report; a table
+        whose files were rewritten gets a new one."""
+        key = (
+            spark.sparkContext.applicationId,
+            work_calendar.semanticHash(),
+            tuple(sorted(work_calendar.inputFiles())),
+        )
+        known = _CALENDARS.get(key)
+        if known is None:
+            listed = work_calendar.where(F.col("holiday").isNotNull()).select("holiday")
+            known = _CALENDARS[key] = cls(spark, latest_calendar(work_calendar), listed)
+        return known
 
     @property
     def total_correction(self) -> int:

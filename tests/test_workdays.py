@@ -130,3 +130,13 @@ def test_empty_holiday_table(spark):
     # From Monday 12 October, a start on Saturday the 3rd has exactly five
     # working days; Friday the 2nd is the latest overdue start.
     assert cal.overdue_cutoff(D(2020, 10, 12), 5) == D(2020, 10, 3)
+
+
+def test_calendars_are_shared_until_the_files_change(spark, tmp_path, small_folder):
+    path = str(tmp_path / "work_calendar.parquet")
+    spark.read.parquet(f"{small_folder}/work_calendar.parquet").write.parquet(path)
+    first = WorkCalendar.from_table(spark, spark.read.parquet(path))
+    assert WorkCalendar.from_table(spark, spark.read.parquet(path)) is first
+    spark.read.parquet(f"{small_folder}/work_calendar.parquet").limit(3).write.mode("overwrite").parquet(path)
+    again = WorkCalendar.from_table(spark, spark.read.parquet(path))
+    assert again is not first
