@@ -254,9 +254,11 @@ def approx_top_owners(spark: SparkSession, folder: str) -> DataFrame:
     summed map-side, so the shuffle carries one row per owner and partition
     even for the largest fleet operator."""
     owners = Tables(spark, folder).sale.select("owner_id").where(F.col("owner_id").isNotNull())
-    total = owners.count()
+    # The threshold is a scalar subquery of the same plan, not a count run
+    # on the driver while the plan is built.
+    threshold = owners.agg(F.count(F.lit(1)) * F.lit(TOP_OWNER_SHARE)).scalar()
     counts = owners.groupBy("owner_id").agg(F.count(F.lit(1)).alias("sale_rows"))
-    return counts.where(F.col("sale_rows") >= F.lit(TOP_OWNER_SHARE * total))
+    return counts.where(F.col("sale_rows") >= threshold)
 
 
 def owner_fleet_sizes(spark: SparkSession, folder: str) -> DataFrame:
