@@ -49,6 +49,19 @@ def reminder_threshold(reminder_config: DataFrame) -> DataFrame:
     )
 
 
+_THRESHOLDS: dict[tuple, int] = {}
+
+
 def reminder_days(reminder_config: DataFrame) -> int:
-    """The threshold as a number, for use as a literal in a fact filter."""
-    return int(reminder_threshold(reminder_config).first()["threshold"])
+    """The threshold as a number, for use as a literal in a fact filter.
+    Read once per application and set of settings files, so that the jobs
+    of one reload share the lookup; rewritten settings are read again."""
+    spark = reminder_config.sparkSession
+    key = (
+        spark.sparkContext.applicationId,
+        reminder_config.semanticHash(),
+        tuple(sorted(reminder_config.inputFiles())),
+    )
+    if key not in _THRESHOLDS:
+        _THRESHOLDS[key] = int(reminder_threshold(reminder_config).first()["threshold"])
+    return _THRESHOLDS[key]
