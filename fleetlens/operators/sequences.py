@@ -77,14 +77,18 @@ def with_neighbours(
     across = Window.partitionBy(key).orderBy(PIECE)
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     stitched = piece_stats.select(
-        key,
-        PIECE,
+        F.col(key).alias("__s_key"),
+        F.col(PIECE).alias("__s_piece"),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
         F.lag("__last.v").over(across).alias("__prev_piece_last"),
         F.lead("__first.v").over(across).alias("__next_piece_first"),
     )
 
-    joined = local.join(stitched, [key, PIECE])
+    # NULL is a group of its own, so the key is matched null-safely.
+    joined = local.join(
+        stitched,
+        F.col(key).eqNullSafe(F.col("__s_key")) & (F.col(PIECE) == F.col("__s_piece")),
+    )
     previous: Column = F.when(F.col(local_seq) == 1, F.col("__prev_piece_last")).otherwise(
         F.col(local_prev)
     )

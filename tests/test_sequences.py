@@ -29,7 +29,10 @@ def _rows():
         for i in range(v + 1):
             rows.add((f"V{v}", base + dt.timedelta(days=3 * i), f"p{i}"))
     rows.add(("V9", base, None))
-    return sorted(rows, key=lambda r: (r[0], r[1], (r[2] is not None, r[2] or "")))
+    # A group with no key is a group of its own.
+    rows.add((None, base, "n1"))
+    rows.add((None, base + dt.timedelta(days=1), None))
+    return sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], (r[2] is not None, r[2] or "")))
 
 
 def _expected(rows):
@@ -42,7 +45,7 @@ def _expected(rows):
             prev = group[i - 1][2] if i > 0 else None
             nxt = group[i + 1][1] if i + 1 < len(group) else None
             out.append((k, d, o, i + 1, prev, nxt))
-    return sorted(out, key=lambda r: (r[0], r[3]))
+    return sorted(out, key=lambda r: (r[0] is not None, r[0] or "", r[3]))
 
 
 @pytest.mark.parametrize("pieces", [1, 3, 16, 64])
@@ -54,7 +57,7 @@ def test_matches_brute_force(spark, pieces):
         (tuple(r) for r in got.select(
             "vin_key", "sale_date", "owner_id", "seq", "previous_owner_id", "next_sale_date"
         ).collect()),
-        key=lambda r: (r[0], r[3]),
+        key=lambda r: (r[0] is not None, r[0] or "", r[3]),
     )
     assert result == _expected(rows)
 
