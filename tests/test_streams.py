@@ -79,14 +79,16 @@ def test_watermark_closes_days_and_drops_late_rows(spark, tmp_path, small_folder
 
     # A row for a closed day arrives late and is dropped; a newer event
     # moves the watermark on and closes more days.
-    _land(spark, folder, PRODUCTION, [_production(dt.date(2024, 1, 15), "LATE"), _production(dt.date(2024, 5, 15), "NEW")])
+    late_and_new = [_production(dt.date(2024, 1, 15), "LATE"), _production(dt.date(2024, 5, 15), "NEW")]
+    _land(spark, folder, PRODUCTION, late_and_new)
     closed = jobs.stream_timeliness_watermarked(spark, folder)
     rows = {(r.source, r.event_date): r for r in closed.collect()}
     jan15 = rows[("production", dt.date(2024, 1, 15))]
     assert jan15.on_time + jan15.late == 1
     assert max(d for s, d in rows if s == "production") == dt.date(2024, 3, 31)
     assert ("sale", days[-1]) in rows
-    every_day = closed.where(F.col("source") == "production").agg(F.sum(F.col("on_time") + F.col("late"))).first()[0]
+    production = closed.where(F.col("source") == "production")
+    every_day = production.agg(F.sum(F.col("on_time") + F.col("late"))).first()[0]
     assert every_day == len(days)
 
 
@@ -151,3 +153,28 @@ def test_reload_of_a_newer_export_recomputes(spark, tmp_path, small_folder):
     a = spark.read.parquet(first["record_totals"]).select("production_total", "sale_total").collect()
     b = spark.read.parquet(second["record_totals"]).select("production_total", "sale_total").collect()
     assert a == b
+
+
+def test_daily_sales_update_a_day_when_late_sales_land(spark, tmp_path, small_folder):
+    folder = str(tmp_path)
+    spark.read.parquet(os.path.join(small_folder, "plate_province.parquet")).write.parquet(
+        os.path.join(folder, "plate_province.parquet")
+    )
+    initial = spark.read.parquet(os.path.join(small_folder, "plate_province.parquet")).where(
+        "city_level = 1"
+    ).select("license_initial").first()[0]
+    schema = "vin string, plate string, sale_date string"
+    sale_path = os.path.join(folder, f"{SALE}.parquet")
+    # Plates and dates are made up for the test.
+    plate = f"{initial}A12345"
+    first_file = [("V1", plate, "2024-03-01"), ("V2", plate, "2024-03-02")]
+    spark.createDataFrame(first_file, schema).coalesce(1).write.parquet(sale_path)
+    first = {(r.sale_date.isoformat(), r.n) for r in jobs.stream_daily_sales(spark, folder).collect()}
+    assert first == {("2024-03-01", 1), ("2024-03-02", 1)}
+
+    # A late file adds two sales to the first day and a bad date that is skipped.
+    spark.createDataFrame(
+        [("V3", plate, "2024-03-01"), ("V4", plate, "2024-03-01"), ("V5", plate, "2024-3-1")], schema
+    ).coalesce(1).write.mode("append").parquet(sale_path)
+    second = {(r.sale_date.isoformat(), r.n) for r in jobs.stream_daily_sales(spark, folder).collect()}
+    assert second == {("2024-03-01", 3), ("2024-03-02", 1)}
