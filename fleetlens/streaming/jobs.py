@@ -23,7 +23,14 @@ from fleetlens.operators.screening import pending_starts, reported_events, tagge
 from fleetlens.operators.summaries import band_conditions
 from fleetlens.operators.workdays import WorkCalendar
 from fleetlens.plans.exports import EXPORT_KINDS, parsed_export
-from fleetlens.plans.reminders import AS_OF, BACKLOG_BANDS, PRODUCTION_START, backlog_counts, overdue, pending_candidates
+from fleetlens.plans.reminders import (
+    AS_OF,
+    BACKLOG_BANDS,
+    PRODUCTION_START,
+    backlog_counts,
+    overdue,
+    pending_candidates,
+)
 from fleetlens.plans.reminders import OVERDUE_VEHICLES_SQL, PENDING_BACKLOG_BY_ENTERPRISE_SQL, RECORD_TOTALS_SQL
 from fleetlens.plans.timeliness import BANDS, LAYOUTS, lags_sql
 from fleetlens.sources import sinks
