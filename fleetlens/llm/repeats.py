@@ -51,36 +51,53 @@ def _join(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int) -> np.ndarray:
     return a[:count] * np.uint64(pow(BASE, size_b, 2**64)) + b[size_a:]
 
 
-def _string_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """The hash of the string of ``size`` bytes at each position."""
-    power, power_size, whole, whole_size = BYTE_HASH[data], 1, None, 0
-    while size:
-        if size & 1:
-            whole = power if whole is None else _join(whole, whole_size, power, power_size)
-            whole_size += power_size
-        size >>= 1
-        if size:
-            power, power_size = _join(power, power_size, power, power_size), 2 * power_size
-    return whole
+def _string_hashes(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each size, the hash of the string of so many bytes at each position."""
+    doubled = [BYTE_HASH[data]]
+    while 2 ** len(doubled) <= max(sizes):
+        doubled.append(_join(doubled[-1], 2 ** (len(doubled) - 1), doubled[-1], 2 ** (len(doubled) - 1)))
+    found = []
+    for size in sizes:
+        whole, done = None, 0
+        for bit in range(size.bit_length()):
+            if size >> bit & 1:
+                whole = doubled[bit] if whole is None else _join(whole, done, doubled[bit], 2**bit)
+                done += 2**bit
+        found.append(whole)
+    return found
 
 
 def _least(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Where the least hash of each window stands, the first one of equals."""
-    value, offset, size = hashes, np.zeros(len(hashes), "u1"), 1
+    """Where the least hash of each window stands, the first one of equals.
+    Hash and position share a number, so that one minimum finds both."""
+    place_bits = np.uint64(len(hashes).bit_length())
+    least, size = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype="u8"), 1
     while size < window:
         step = min(size, window - size)
-        left = value[:-step] <= value[step:]
-        value = np.where(left, value[:-step], value[step:])
-        offset = np.where(left, offset[:-step], offset[step:] + np.uint8(step))
+        least = np.minimum(least[:-step], least[step:])
         size += step
-    return np.arange(len(offset)) + offset
+    return (least & (np.uint64(1) << place_bits) - np.uint64(1)).astype("i8")
+
+
+def _phrase_order(phrases: np.ndarray) -> np.ndarray:
+    """Sorts by anchor, content and document. Most anchors occur once, so only
+    the others are compared by more than the anchor."""
+    order = np.argsort(phrases["anchor"])
+    group = _groups(phrases["anchor"][order])
+    again = np.flatnonzero((np.bincount(group) > 1)[group]) if len(group) else group
+    rest = phrases[order[again]]
+    order[again] = order[again][np.lexsort((rest["doc"], rest["content"], rest["anchor"]))]
+    return order
 
 
 class Block:
     """The texts of a block end to end, and their phrases."""
 
     def __init__(self, docs: pa.Table, length: int):
-        ids = docs.column("doc").fill_null(UNNAMED).to_numpy()
+        # Rows arrive in any order, but every step must parse the same string of bytes.
+        docs = docs.sort_by([("doc", "ascending"), ("text", "ascending")])
+        self.docs = docs.column("doc")
+        ids = self.docs.fill_null(UNNAMED).to_numpy()
         texts = docs.column("text").cast(pa.large_binary()).to_pylist()
         texts = [t or b"" for t in texts]
         self.length, self.sizes = length, np.fromiter(map(len, texts), "i8", len(texts))
@@ -97,11 +114,11 @@ class Block:
             begins = np.flatnonzero(inside[at : at + len(part) - length + 1])
             if not len(begins):
                 continue
-            anchor = _mix(_string_hashes(part, ANCHOR))
+            anchor, whole = _string_hashes(part, ANCHOR, length)
+            anchor = _mix(anchor)
             place = _least(anchor, length - ANCHOR + 1)[begins]
             first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
             count = np.diff(np.append(first, len(begins)))
-            whole = _string_hashes(part, length)
             head, tail = whole[begins[first]], whole[begins[first] + count - 1]
             starts.append(begins[first] + at)
             counts.append(count)
@@ -113,8 +130,7 @@ class Block:
         phrases = np.empty(len(self.start), PHRASE)
         phrases["anchor"], phrases["content"] = (np.concatenate(x + [np.empty(0, "u8")]) for x in (anchors, contents))
         phrases["doc"] = doc
-        # In the order of anchor, content and document.
-        order = np.lexsort((doc, phrases["content"], phrases["anchor"]))
+        order = _phrase_order(phrases)
         self.start, self.count, self.phrases = self.start[order], self.count[order], phrases[order]
         self.anchor_group = _groups(self.phrases["anchor"])
 
@@ -250,7 +266,7 @@ class Parser:
                 kept.append(block.data[end - size : end][mine].tobytes())
                 edges = np.flatnonzero(np.diff(mine, prepend=True, append=True)).reshape(-1, 2)
                 spans.append([{"start": int(a), "stop": int(b)} for a, b in edges])
-        return _kept(docs.column("doc"), kept, spans)
+        return _kept(block.docs, kept, spans)
 
 
 def _kept(docs: list | pa.ChunkedArray, kept: list, spans: list) -> pa.Table:
@@ -279,7 +295,7 @@ def answer_phrases(questions: pa.Table) -> pa.Table:
     """Which phrases an earlier document has, and whose anchors have others."""
     asked = [np.frombuffer(a, PHRASE) for a in questions.column("asked").to_pylist()]
     every = np.concatenate(asked)
-    order = np.lexsort((every["doc"], every["content"], every["anchor"]))
+    order = _phrase_order(every)
     ranked = every[order]
     group, anchor = _groups(ranked["anchor"], ranked["content"]), _groups(ranked["anchor"])
     earlier, several = np.empty(len(every), bool), np.empty(len(every), bool)
