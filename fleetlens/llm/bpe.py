@@ -6,7 +6,8 @@ ids with their pieces. Both joins are array look-ups in the tasks: the words of
 a running text repeat mostly within a few megabytes, so a table for each
 worker saves nearly as much encoding as a shuffled one, and no text moves.
 
-This holds for tokenizers that drop white space and never merge across it. The
+This holds for tokenizers that drop white space, never merge across it and cut
+words from punctuation, as word-level BPE does. The
 vocabulary is read from a file of the ``tokenizers`` library.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,9 @@ VOCABULARY = "word_bpe_49k.json"
 # Text cut into words at a time; the arrays take some thirty times as much.
 CHARS_AT_ONCE = 2_000_000
 # Distinct words that a worker remembers before it starts a new table.
-WORDS_KEPT = 750_000
+WORDS_KEPT = 500_000
+# An apostrophe is none of them: it can begin an ending such as 's.
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -40,7 +44,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class WordTable:
-    """Distinct words with their ids, filled as words appear."""
+    """Distinct words with their ids, filled as words appear.
+
+    Punctuation at a word's end is encoded apart from the word, and case is
+    folded first if the tokenizer folds it, so that ``Word,`` and ``word`` share
+    an entry."""
 
     _shared: dict[int, WordTable] = {}
 
@@ -51,7 +59,9 @@ class WordTable:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, np.ndarray] = {}
+        self.folds_case = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
+        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.ids: dict[str, bytes] = {"": b""}
 
     @classmethod
     def of(cls, vocabulary: str) -> WordTable:
@@ -61,15 +71,29 @@ class WordTable:
             cls._shared = {key: cls(vocabulary)}
         return cls._shared[key]
 
-    def look_up(self, words: list[str]) -> list[np.ndarray]:
+    def _stem_and_end(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) < len(word) and (not stem[-1:].isalnum() or any(token in word for token in self.special)):
+            return word, ""
+        return stem.lower() if self.folds_case and stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
         if len(self.ids) > WORDS_KEPT:
-            self.ids = {}
-        new = [w for w in words if w not in self.ids]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+            self.ids = {"": b""}
+        known, parts = self.ids, list(map(self._stem_and_end, words))
+        new = [w for w in {w for pair in parts for w in pair} if w not in known]
+        # Neither normaliser nor pre-tokenizer changes a word of a-z, so the model can have it at once.
+        model, rest = self.tokenizer.model, []
+        for word in new:
+            if word.isascii() and word.isalpha() and word.islower():
+                known[word] = array("I", [token.id for token in model.tokenize(word)]).tobytes()
+            else:
+                rest.append(word)
+        for at in range(0, len(rest), 10_000):
+            part = rest[at : at + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.ids.update(zip(part, (np.array(e.ids, "<u4") for e in encoded), strict=True))
-        return [self.ids[w] for w in words]
+            known.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded, strict=True))
+        return [known[stem] + known[end] for stem, end in parts]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for null."""
@@ -96,9 +120,9 @@ class WordTable:
         distinct = words.flatten().dictionary_encode()
         at = distinct.indices.to_numpy()
         pieces = self.look_up(distinct.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, pieces), "i8", len(pieces))
+        lengths = np.fromiter(map(len, pieces), "i8", len(pieces)) // 4
         starts = np.cumsum(lengths) - lengths
-        ids = np.concatenate([*pieces, np.empty(0, "<u4")])
+        ids = np.frombuffer(b"".join(pieces), "<u4")
         ends = np.cumsum(lengths[at])
         places = np.repeat(starts[at] - (ends - lengths[at]), lengths[at]) + np.arange(ends[-1] if len(ends) else 0)
         joined = ids[places]
