@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ from fleetlens.catalog import read_table
 VOCABULARY = "word_bpe_49k.json"
 # Text cut into words at a time; the arrays take some thirty times as much.
 CHARS_AT_ONCE = 2_000_000
+ROWS_AT_ONCE = 500
 # Distinct words that a worker remembers before it starts a new table.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 # An apostrophe is none of them: it can begin an ending such as 's.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -150,7 +151,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable.of(vocabulary)
         for texts in batches:
-            yield pa.array((i.tobytes() for i in table.encode(texts)), pa.binary(), size=len(texts))
+            yield _in_slices(texts, pa.binary(), lambda part: (i.tobytes() for i in table.encode(part)))
 
     return ids(text)
 
@@ -165,12 +166,18 @@ def decode(ids: Column, vocabulary: str) -> Column:
         pieces = {i: piece for piece, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
         by_id = pa.array([pieces.get(i, "") + " " for i in range(max(pieces) + 1)])
         for batch in batches:
-            yield pa.array([None if value is None else _joined(value, by_id) for value in batch.to_pylist()], pa.string())
+            yield _in_slices(batch, pa.string(), lambda part: (_joined(v.as_buffer(), by_id) if v.is_valid else None for v in part))
 
     return texts(ids)
 
 
-def _joined(ids: bytes, by_id: pa.Array) -> str:
+def _in_slices(batch: pa.Array, kind: pa.DataType, convert: Callable[[pa.Array], Iterable]) -> pa.Array:
+    """Convert a batch in slices, so that few of its values are Python objects at a time."""
+    parts = [pa.array(list(convert(batch.slice(at, ROWS_AT_ONCE))), kind) for at in range(0, len(batch), ROWS_AT_ONCE)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def _joined(ids: pa.Buffer, by_id: pa.Array) -> str:
     found = by_id.take(pa.array(np.frombuffer(ids, "<u4")))
     # A new string array holds its values end to end, so they need no joining.
     end = np.frombuffer(found.buffers()[1], "<i4")[len(found)]

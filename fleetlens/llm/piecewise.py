@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import free_name
+
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 WINDOW = 7
 SMALLEST_BLOCK = 3
@@ -105,22 +107,21 @@ def piecewise_hash(text: Column) -> Column:
     return of(text)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """How alike two columns of fingerprints are, from 0 to 1; null if one is null."""
-
-    @F.pandas_udf("double")
-    def of(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in pairs:
-            yield pd.Series([None if x is None or y is None else likeness_of(x, y) for x, y in zip(left, right, strict=True)], dtype=float)
-
-    return of(a, b)
-
-
 def compare_versions(texts: DataFrame, text_col: str = "text", others: tuple[str, ...] = ("edited_text",)) -> DataFrame:
     """Add ``fingerprint`` of ``text_col`` and, for each other text column
     ``x``, ``x_fingerprint`` and ``x_likeness`` to the first one.
 
     Null counts as the empty text. No row is dropped; an empty table stays
     empty, and columns of these names are replaced."""
-    marked = texts.withColumns({"fingerprint": piecewise_hash(F.col(text_col))} | {f"{x}_fingerprint": piecewise_hash(F.col(x)) for x in others})
-    return marked.withColumns({f"{x}_likeness": likeness(F.col("fingerprint"), F.col(f"{x}_fingerprint")) for x in others})
+    fields = ["fingerprint", *(f"{x}_fingerprint" for x in others), *(f"{x}_likeness" for x in others)]
+
+    # One function for all columns: each one more would start more Python workers.
+    @F.pandas_udf(", ".join(f"`{f}` {'double' if f.endswith('_likeness') else 'string'}" for f in fields))
+    def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            own, *rest = ([fingerprint(t) for t in column] for column in columns)
+            alike = ([likeness_of(a, b) for a, b in zip(own, other, strict=True)] for other in rest)
+            yield pd.DataFrame(dict(zip(fields, [own, *rest, *alike], strict=True)))
+
+    found = free_name(texts, "compared")
+    return texts.withColumn(found, compare(text_col, *others)).withColumns({f: F.col(found)[f] for f in fields}).drop(found)
