@@ -162,15 +162,35 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        content = json.loads(vocabulary)
-        pieces = {i: piece for piece, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
-        by_id = pa.array([pieces.get(i, "") + " " for i in range(max(pieces) + 1)])
+        pieces = _pieces(vocabulary)
         for batch in batches:
-            yield _in_slices(batch, pa.string(), lambda part: (_joined(v.as_buffer(), by_id) if v.is_valid else None for v in part))
+            yield _in_slices(batch, pa.string(), lambda part: (_joined(v.as_buffer(), pieces) if v.is_valid else None for v in part))
 
     return texts(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """A struct of ``token_ids`` and the text ``decoded`` from them, as ``encode``
+    and ``decode`` give, in one Python worker for each task instead of two."""
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, pieces = WordTable.of(vocabulary), _pieces(vocabulary)
+        for texts in batches:
+            ids = _in_slices(texts, pa.binary(), lambda part: (i.tobytes() for i in table.encode(part)))
+            decoded = _in_slices(ids, pa.string(), lambda part: (_joined(v.as_buffer(), pieces) for v in part))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return both(text)
+
+
+def _pieces(vocabulary: str) -> pa.Array:
+    """The vocabulary's pieces by id, each with the space that joins it to the next."""
+    content = json.loads(vocabulary)
+    pieces = {i: piece for piece, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+    return pa.array([pieces.get(i, "") + " " for i in range(max(pieces) + 1)])
+
+
 def _in_slices(batch: pa.Array, kind: pa.DataType, convert: Callable[[pa.Array], Iterable]) -> pa.Array:
     """Convert a batch in slices, so that few of its values are Python objects at a time."""
     parts = [pa.array(list(convert(batch.slice(at, ROWS_AT_ONCE))), kind) for at in range(0, len(batch), ROWS_AT_ONCE)]
@@ -194,10 +214,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For every row of ``documents``: the number of its tokens, and digests of
     its ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs).select("doc_id", "token_ids")
-    return encoded.select(
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), read_vocabulary()).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), read_vocabulary()), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
