@@ -35,6 +35,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def file_versions(df: DataFrame) -> tuple[tuple[str, int, int], ...]:
+    """Name, change time and size of the files behind ``df``, to tell whether
+    what was learned from them still holds. Reads no data."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append((name, status.getModificationTime(), status.getLen()))
+    return tuple(found)
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, folder).sale``.
 

@@ -14,16 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.catalog import file_versions
+
 # Row limit for a broadcast lookup. A lookup row is a few short strings, so
 # this stays far below executor memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_known_counts: dict[tuple[int, tuple[str, ...]], int] = {}
+_known_counts: dict[tuple[int, tuple], int] = {}
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    key = (df.semanticHash(), file_versions(df))
     rows = _known_counts.get(key)
     if rows is None:
         rows = df.count()

@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.catalog import file_versions
 from fleetlens.functions.rules import ColumnLike, col
 
 # A Monday; ordinals count from here. Any Monday gives the same differences.
@@ -109,7 +110,7 @@ class WorkCalendar:
         key = (
             spark.sparkContext.applicationId,
             work_calendar.semanticHash(),
-            tuple(sorted(work_calendar.inputFiles())),
+            file_versions(work_calendar),
         )
         known = _CALENDARS.get(key)
         if known is None:

@@ -1,13 +1,12 @@
 """The hourly reload: consolidate the newest export, refresh the holiday
 calendar, run the nine reports and publish them.
 
-Each step ends in a committed table in the run's folder, and a step whose
-table is already committed (its ``_SUCCESS`` marker is present) is skipped.
-A reload stopped at any point and started again with the same run id
-therefore resumes after its last finished step; because every write
-replaces a folder the step owns, repeating a step never duplicates rows.
-Written tables also cut the lineage between steps, so a lost executor
-recomputes at most the step it was running.
+Export files are recorded by name once their lines are stored, so each is
+appended once, however late it comes, and the reports cover all of them. Each
+further step replaces one published table and then leaves a marker; a reload
+that was stopped resumes after the last marker. Written tables also cut the
+lineage between steps, so a lost executor recomputes at most the step it was
+running.
 """
 
 from __future__ import annotations
@@ -29,8 +28,6 @@ from fleetlens.sources import sinks
 
 AS_OF = dt.date(2027, 1, 8)
 DEPARTMENT = "D0100"
-# Reports are small; a few files each is plenty.
-REPORT_FILES = 4
 
 # The nine published reports and the job that computes each.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -46,21 +43,31 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 TOTALS = "record_totals"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+def _exists(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def export_id(export_lines: DataFrame) -> str:
-    """A stable id of an export: the newest hour stamp among its file names
-    (``<kind>.<db>.<day>T<hour>...``), or a digest of the names when none
-    has one."""
-    stamp = F.regexp_extract("export_file", r"\.([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2})\.", 1)
-    row = export_lines.agg(F.max(F.when(stamp != "", stamp)).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    if row["s"]:
-        return row["s"].replace(":", "")
-    return hashlib.sha1(f"{row['n']}".encode()).hexdigest()[:12]
+def _fingerprint(files: DataFrame) -> str:
+    """A name for a set of export files, whatever their order; empty for none."""
+    n, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("export_file"))).first()
+    return f"{n}-{digest & (2**64 - 1):016x}" if n else ""
+
+
+def append_new_files(spark: SparkSession, lines: DataFrame, fact_columns: dict[str, list[str]], root: str) -> DataFrame:
+    """Append the lines of every export file that was not appended before, and
+    return the names of all files appended so far. The names are written after
+    the lines, so a run stopped in between replaces its own batch."""
+    ledger = os.path.join(root, "files")
+    known = spark.createDataFrame([], "export_file string")
+    if _exists(spark, ledger):
+        known = spark.read.parquet(ledger).select("export_file")
+    new = lines.select("export_file").distinct().join(known, "export_file", "left_anti")
+    batch = _fingerprint(new)
+    if batch:
+        append_export(lines.join(new, "export_file", "left_semi"), fact_columns, root, batch)
+        sinks.append_batch(new, ledger, batch)
+    return spark.read.parquet(ledger).select("export_file") if _exists(spark, ledger) else known
 
 
 def hourly_reload(
@@ -75,42 +82,38 @@ def hourly_reload(
     published table: ``step, target, rows``.
 
     ``output`` is the reload's folder (by default one per input folder under
-    the shared state folder). Each export gets its own subfolder named by its
-    id, so a rerun of the same export resumes where it stopped and a newer
-    export is computed afresh."""
+    the shared state folder). It holds the appended lines of every export so
+    far and one current copy of each published table, always at the same
+    address. Progress is kept apart from them, by the set of files appended: a
+    rerun without new files resumes where it stopped, and new files start a new
+    run over everything stored."""
     tables = Tables(spark, folder)
     base = output or os.path.join(
         state_root(spark), "reload", hashlib.sha1(folder.encode()).hexdigest()[:16]
     )
-    run_ts = run_ts or dt.datetime.combine(as_of, dt.time())
-    lines = tables[EXPORT_LINES]
-    run = export_id(lines)
+    run_ts = run_ts or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     done: list[tuple[str, str]] = []
 
+    # 1. Consolidate: append the files that are new to the fact tables.
+    appended = os.path.join(base, "appended")
+    fact_columns = {t: tables[t].columns for t in FACT_TABLES}
+    run = _fingerprint(append_new_files(spark, tables[EXPORT_LINES], fact_columns, appended))
+    progress = os.path.join(base, "progress", f"{as_of}-{run or 'none'}")
+
     def step(name: str, target: str, write: Callable[[], None]) -> None:
-        if not _committed(spark, target):
+        marker = os.path.join(progress, name.replace(" ", "-"))
+        if not _exists(spark, f"{marker}/_SUCCESS"):
             write()
+            spark.range(1).write.mode("overwrite").parquet(marker)
         done.append((name, target))
 
-    # 1. Consolidate: append the export's lines to the fact tables, once.
-    appended = os.path.join(base, "appended")
-    fact_columns = {t: tables[t].columns for t in FACT_TABLES}
-    for table in FACT_TABLES:
-        target = f"{appended}/{table}/export={run}"
-        if not _committed(spark, target):
-            append_export(lines, fact_columns, appended, run)
-            break
-    for table in FACT_TABLES:
-        done.append((f"append {table}", f"{appended}/{table}/export={run}"))
-    step("export counts", os.path.join(base, "export_counts", run),
-         lambda: sinks.replace_table(export_consolidate(spark, folder), os.path.join(base, "export_counts", run)))
-
-    # Everything after the append belongs to this export: a rerun of the same
-    # export resumes here, and the next export starts a fresh folder.
-    run_root = os.path.join(base, f"export={run}")
+    if run:
+        done.extend((f"append {table}", f"{appended}/{table}") for table in FACT_TABLES)
+    counts_path = os.path.join(base, "export_counts")
+    step("export counts", counts_path, lambda: sinks.replace_table(export_consolidate(spark, folder), counts_path))
 
     # 2. Refresh the holiday calendar from the feed (replaced whole, no stamps).
-    holidays_path = os.path.join(run_root, "holidays")
+    holidays_path = os.path.join(base, "holidays")
     step("holidays", holidays_path,
          lambda: sinks.replace_table(rebuilt_holidays(tables.holiday_feed), holidays_path))
 
@@ -119,21 +122,18 @@ def hourly_reload(
         "holiday", "type", F.lit(run_ts).cast("timestamp_ntz").alias("updated_at")
     )
     overrides = {CALENDAR: refreshed}
-    for table in FACT_TABLES:
-        added = spark.read.option("basePath", f"{appended}/{table}").parquet(
-            f"{appended}/{table}/export={run}"
-        ).select(*fact_columns[table])
-        overrides[table] = tables[table].unionByName(added)
+    for table in FACT_TABLES if run else ():
+        added = spark.read.schema(tables[table].schema).parquet(f"{appended}/{table}")
+        overrides[table] = tables[table].unionByName(added.select(*fact_columns[table]))
     current = Tables(spark, folder, overrides)
-    reports = os.path.join(run_root, "reports")
+    reports = os.path.join(base, "reports")
     for name, job in REPORTS.items():
         target = os.path.join(reports, name)
         step(name, target, lambda job=job, target=target: sinks.publish_snapshot(
-            job(spark, folder, tables=current), target, run_ts, depart_id, max_files=REPORT_FILES
+            job(spark, folder, tables=current), target, run_ts, depart_id
         ))
     totals_root = os.path.join(reports, TOTALS)
-    totals_slice = f"{totals_root}/type=2"
-    step(TOTALS, totals_slice, lambda: sinks.replace_slice(
+    step(TOTALS, f"{totals_root}/type=2", lambda: sinks.replace_slice(
         sinks.stamp(reminders.record_totals(spark, folder, tables=current), run_ts), totals_root, "type", 2
     ))
 

@@ -75,7 +75,7 @@ def read_table(
         reader = reader.option(key, value)
     if where:
         _check_name(table)
-        reader = reader.option("query", f"SELECT * FROM {table} WHERE {where}")
+        reader = reader.option("dbtable", f"(SELECT * FROM {table} WHERE {where}) filtered")
     else:
         reader = reader.option("dbtable", table)
     if split:

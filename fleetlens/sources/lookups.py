@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.catalog import file_versions
+
 # Reminder threshold, in working days, when the settings table has no row.
 DEFAULT_REMINDER_DAYS = 5
 
@@ -60,7 +62,7 @@ def reminder_days(reminder_config: DataFrame) -> int:
     key = (
         spark.sparkContext.applicationId,
         reminder_config.semanticHash(),
-        tuple(sorted(reminder_config.inputFiles())),
+        file_versions(reminder_config),
     )
     if key not in _THRESHOLDS:
         _THRESHOLDS[key] = int(reminder_threshold(reminder_config).first()["threshold"])

@@ -33,17 +33,11 @@ def stamp(df: DataFrame, run_ts: dt.datetime, depart_id: str | None = None) -> D
     return df.select(*cols)
 
 
-def publish_snapshot(
-    df: DataFrame, target: str, run_ts: dt.datetime, depart_id: str, max_files: int | None = None
-) -> None:
-    """Replace the report table at ``target`` with ``df``, stamped.
-
-    ``max_files`` caps the writers for small reports (a coalesce, no
-    shuffle)."""
-    out = stamp(df, run_ts, depart_id)
-    if max_files:
-        out = out.coalesce(max_files)
-    out.write.mode("overwrite").parquet(target)
+def publish_snapshot(df: DataFrame, target: str, run_ts: dt.datetime, depart_id: str) -> None:
+    """Replace the report table at ``target`` with ``df``, stamped. Adaptive
+    execution sizes the output of a report that aggregates; a plain filter
+    writes as many files as it scans, in as many tasks."""
+    stamp(df, run_ts, depart_id).write.mode("overwrite").parquet(target)
 
 
 def replace_table(df: DataFrame, target: str) -> None:

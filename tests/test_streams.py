@@ -135,9 +135,15 @@ def test_reload_of_a_newer_export_recomputes(spark, tmp_path, small_folder):
     output = str(tmp_path / "reload")
     first = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
 
+    def totals(targets):
+        return tuple(spark.read.parquet(targets["record_totals"]).select("production_total", "sale_total").first())
+
+    before = totals(first)
+
     # The next export: the same lines, stamped with a later hour (made up for
     # the test), replace the export table.
     lines = spark.read.parquet(os.path.join(folder, "export_lines.parquet"))
+    added = [lines.where(F.col("export_file").startswith(kind)).count() for kind in ("veh_produce", "veh_sale")]
     later = lines.withColumn(
         "export_file",
         F.regexp_replace("export_file", r"\.[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}\.", ".2099-01-01T00."),
@@ -147,12 +153,16 @@ def test_reload_of_a_newer_export_recomputes(spark, tmp_path, small_folder):
         os.path.join(folder, "export_lines.parquet")
     )
     second = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
-    assert second["production_timeliness"] != first["production_timeliness"]
-    assert "2099-01-01T00" in second["record_totals"]
-    # Both exports carry the same number of lines, so the totals agree.
-    a = spark.read.parquet(first["record_totals"]).select("production_total", "sale_total").collect()
-    b = spark.read.parquet(second["record_totals"]).select("production_total", "sale_total").collect()
-    assert a == b
+    assert second == first  # published tables keep their addresses
+    assert totals(second) == tuple(old + new for old, new in zip(before, added, strict=True))
+
+    # A late file of the same hour is added once, and a rerun changes nothing.
+    # Its one empty line is made up for the test.
+    late = spark.createDataFrame([("veh_sale.db01.2099-01-01T00.b9.tsv", 1, "")], lines.schema)
+    late.write.mode("append").parquet(os.path.join(folder, "export_lines.parquet"))
+    for _ in range(2):
+        third = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
+        assert totals(third) == (before[0] + added[0], before[1] + added[1] + 1)
 
 
 def test_daily_sales_update_a_day_when_late_sales_land(spark, tmp_path, small_folder):
