@@ -114,19 +114,26 @@ def _search(units: np.ndarray, links: list[np.ndarray], queries: np.ndarray, lea
     seen = np.full((len(queries), len(units)), -np.inf)
     waiting = np.full_like(seen, -np.inf)
     seen[:, medoid] = waiting[:, medoid] = queries @ units[medoid]
-    beam = min(BEAM, len(units))
+    # The best scores that each query has seen; the lowest of them comes first.
+    beam = np.full((len(queries), min(BEAM, len(units))), -np.inf)
+    beam[:, -1] = seen[:, medoid]
     while len(everyone):
         best = waiting[everyone].argmax(1)
         score = waiting[everyone, best]
-        worst = np.partition(seen[everyone], -beam, axis=1)[:, -beam]
-        go_on = (score > -np.inf) & ((score >= worst) | (score >= least - RANGE_SLACK))
+        go_on = (score > -np.inf) & ((score >= beam[everyone, 0]) | (score >= least - RANGE_SLACK))
         everyone, best = everyone[go_on], best[go_on]
         waiting[everyone, best] = -np.inf
         query = np.repeat(everyone, [len(links[b]) for b in best])
         node = np.concatenate([*(links[b] for b in best), np.empty(0, int)]).astype(int)
         new = seen[query, node] == -np.inf
         query, node = query[new], node[new]
-        seen[query, node] = waiting[query, node] = np.einsum("ij,ij->i", queries[query], units[node])
+        scores = np.einsum("ij,ij->i", queries[query], units[node])
+        seen[query, node] = waiting[query, node] = scores
+        asking, first, count = np.unique(query, return_index=True, return_counts=True)
+        if len(asking):
+            latest = np.full((len(asking), count.max()), -np.inf)
+            latest[np.repeat(np.arange(len(asking)), count), np.arange(len(query)) - np.repeat(first, count)] = scores
+            beam[asking] = np.partition(np.hstack([beam[asking], latest]), -beam.shape[1], axis=1)[:, -beam.shape[1] :]
     return seen >= least
 
 
