@@ -39,38 +39,22 @@ def fill_months(
     (over all keys) to December of ``as_of``'s year; later months are dropped
     and missing months are 0 in every value column. No data, or data only
     after ``as_of``'s year, gives no rows."""
+    # One row per key that carries its own months, so ``counts`` (and the fact
+    # scan behind it) is used once.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*values))))
+    series = counts.groupBy(*keys).agg(F.min(F.year("month")).alias("_y0"), by_month.alias("_counts"))
+    if keys:
+        # The earliest year over every key: an unpartitioned window over one row per key.
+        series = series.withColumn("_y0", F.min("_y0").over(Window.partitionBy()))
     last = dt.date(as_of.year, 12, 1)
     year0 = F.make_date(F.col("_y0"), F.lit(1), F.lit(1))
     months = F.when(
         year0 <= F.lit(last), F.sequence(year0, F.lit(last), F.expr("interval 1 month"))
     )
-    if keys:
-        # The earliest year over every key: an unpartitioned window, but over
-        # the monthly counts, whose size is the span times the key count.
-        first_year = F.min(F.year("month")).over(Window.partitionBy())
-        starts = (
-            counts.select(*keys, first_year.alias("_y0"))
-            .groupBy(*keys)
-            .agg(F.min("_y0").alias("_y0"))
-        )
-    else:
-        starts = counts.agg(F.min(F.year("month")).alias("_y0"))
-    spine = starts.select(*keys, F.explode(months).alias("month"))
-    # Keys are matched null-safely: a NULL key (say, an unknown vehicle
-    # type) is a series of its own.
-    right = counts.select(
-        *[F.col(k).alias(f"__r_{k}") for k in keys],
-        F.col("month").alias("__r_month"),
-        *[F.col(v).alias(f"__r_{v}") for v in values],
-    )
-    cond = [F.col("month") == F.col("__r_month")] + [
-        F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys
-    ]
-    filled = spine.join(right, cond, "left")
-    return filled.select(
-        *keys,
-        "month",
-        *[F.coalesce(F.col(f"__r_{v}"), F.lit(0)).cast("long").alias(v) for v in values],
+    spine = series.select(*keys, "_counts", F.explode(months).alias("month"))
+    found = F.col("_counts")[F.col("month")]
+    return spine.select(
+        *keys, "month", *[F.coalesce(found[v], F.lit(0)).cast("long").alias(v) for v in values]
     )
 
 

@@ -47,6 +47,16 @@ def test_overdue_needs_no_join(spark, small_folder):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [(trends.production_sales_trend, 2), (trends.repair_retirement_trend, 2), (trends.vehicle_type_sales_trend, 1)],
+    ids=lambda x: getattr(x, "__name__", str(x)),
+)
+def test_trends_scan_each_table_once(spark, small_folder, job, tables):
+    plan = job(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == tables
+
+
 def test_broadcast_check_counts_again_when_files_change(spark, tmp_path):
     path = str(tmp_path / "lookup")
     spark.range(5).write.parquet(path)
