@@ -237,18 +237,39 @@ def stream_pending_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS
 WATERMARK_DELAY = "30 days"
 
 
-def stream_timeliness_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+def _future_events_root(spark: SparkSession, folder: str) -> str:
+    return os.path.join(stream_folder(spark, "timeliness_watermarked", folder), "future_events")
+
+
+def future_dated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that ``stream_timeliness_watermarked`` set aside because they
+    were dated after the day of its run: ``source, event_date, report_date``."""
+    schema = "source string, event_date date, report_date date"
+    return _read_batches(spark, _future_events_root(spark, folder), schema).select("source", "event_date", "report_date")
+
+
+def stream_timeliness_watermarked(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Production and sale timeliness per event day in event-time windows
     closed by a watermark; rows arriving after their day's window closed are
-    dropped, and each closed day is emitted once."""
+    dropped, and each closed day is emitted once. Events dated after ``as_of``,
+    the day of the run, would close every window before them, so they are set
+    aside instead (``future_dated_events``)."""
     base = stream_folder(spark, "timeliness_watermarked", folder)
     calendar = WorkCalendar.from_table(spark, Tables(spark, folder)[CALENDAR])
     frames = [
         (source, reported_events(read_table_stream(spark, folder, FACT_STREAMS[source]), LAYOUTS[source]))
         for source in ("production", "sale")
     ]
+    dated = tagged_union(frames, "source")
+    set_aside = _future_events_root(spark, folder)
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, set_aside, batch_id)
+
+    future = dated.where(F.col("event_date") > F.lit(as_of)).select("source", "event_date", "report_date")
+    run_available(future.writeStream.foreachBatch(reject), os.path.join(base, "future_checkpoint"))
     events = calendar.with_working_days(
-        tagged_union(frames, "source"), "event_date", "report_date", "lag"
+        dated.where(F.col("event_date") <= F.lit(as_of)), "event_date", "report_date", "lag"
     ).withColumn("event_time", F.col("event_date").cast("timestamp"))
     windowed = events.withWatermark("event_time", WATERMARK_DELAY).withColumn(
         "day", F.window("event_time", "1 day")

@@ -92,6 +92,21 @@ def test_watermark_closes_days_and_drops_late_rows(spark, tmp_path, small_folder
     assert every_day == len(days)
 
 
+def test_an_event_of_the_far_future_closes_no_window(spark, tmp_path, small_folder):
+    folder = str(tmp_path)
+    _copy_calendar(spark, small_folder, folder)
+    _land(spark, folder, PRODUCTION, [_production(dt.date(2024, 3, 4), "P0")])
+    _land(spark, folder, SALE, [("S0", None, "2204-03-05", "1", "2024-03-07 09:00:00")])
+    assert jobs.stream_timeliness_watermarked(spark, folder).count() == 0
+    _land(spark, folder, PRODUCTION, [_production(dt.date(2024, 3, 6), "P1"), _production(dt.date(2024, 6, 3), "P2")])
+    jobs.stream_timeliness_watermarked(spark, folder)
+    _land(spark, folder, PRODUCTION, [_production(dt.date(2024, 6, 4), "P3")])
+    closed = jobs.stream_timeliness_watermarked(spark, folder).collect()
+    assert {r.event_date for r in closed} == {dt.date(2024, 3, 4), dt.date(2024, 3, 6)}
+    aside = jobs.future_dated_events(spark, folder).collect()
+    assert [(r.source, r.event_date) for r in aside] == [("sale", dt.date(2204, 3, 5))]
+
+
 def test_reload_resumes_without_redoing_steps(spark, tmp_path, small_folder):
     output = str(tmp_path / "reload")
     first = sorted(tuple(r) for r in hourly_reload(spark, small_folder, output=output).collect())
