@@ -125,7 +125,7 @@ def publish_snapshot(
     """Replace the rows of a report table with ``df``, stamped with an id,
     the run time and the department. The table is truncated, not dropped, so
     its definition stays. ``writers`` caps concurrent connections (a
-    coalesce, no shuffle)."""
+    one shuffle to them)."""
     out = stamp(df, run_ts, depart_id)
     _write(out, url, table, properties, writers, mode="overwrite", truncate=True)
 
@@ -211,7 +211,8 @@ def _write(
     mode: str,
     truncate: bool,
 ) -> None:
-    out = df.coalesce(writers) if writers else df
+    # A shuffle to the writers leaves the scan below them as parallel as it was.
+    out = df.repartition(writers) if writers else df
     writer = (
         out.write.format("jdbc")
         .mode(mode)
