@@ -1,10 +1,10 @@
-"""BPE encoding and decoding through a table of distinct words.
+"""BPE encoding and decoding through a table of the corpus's distinct words.
 
-Texts are cut into words at white space, each distinct word is encoded once,
-and its ids are joined back by the positions of its occurrences. Decoding joins
-ids with their pieces. Both joins are array look-ups in the tasks: the words of
-a running text repeat mostly within a few megabytes, so a table for each
-worker saves nearly as much encoding as a shuffled one, and no text moves.
+Texts are dealt to blocks and cut into words at white space. The distinct words
+of all blocks come together by word, where each is encoded once. Their ids
+return to the blocks and are joined back by the positions of the words.
+Decoding joins ids with their pieces. A block sends and receives each of its
+words once, however often the texts repeat it.
 
 This holds for tokenizers that drop white space, never merge across it and cut
 words from punctuation, as word-level BPE does. The
@@ -13,6 +13,7 @@ vocabulary is read from a file of the ``tokenizers`` library.
 
 from __future__ import annotations
 
+import copy
 import json
 import os
 from array import array
@@ -25,11 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
+from fleetlens.llm.storage import free_name
 
 VOCABULARY = "word_bpe_49k.json"
 # Text cut into words at a time; the arrays take some thirty times as much.
 CHARS_AT_ONCE = 2_000_000
 ROWS_AT_ONCE = 500
+# Text of a block; a longer document is a block of its own size.
+BLOCK_BYTES = 16 << 20
 # Distinct words that a worker remembers before it starts a new table.
 WORDS_KEPT = 300_000
 # An apostrophe is none of them: it can begin an ending such as 's.
@@ -72,51 +76,64 @@ class WordTable:
             cls._shared = {key: cls(vocabulary)}
         return cls._shared[key]
 
+    def with_words(self, ids: dict[str, bytes]) -> WordTable:
+        """This table with the given words in place of its own."""
+        other = copy.copy(self)
+        other.ids = ids | {"": b""}
+        return other
+
     def _stem_and_end(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(PUNCTUATION)
         if len(stem) < len(word) and (not stem[-1:].isalnum() or any(token in word for token in self.special)):
             return word, ""
         return stem.lower() if self.folds_case and stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
 
-    def look_up(self, words: list[str]) -> list[bytes]:
-        if len(self.ids) > WORDS_KEPT:
-            self.ids = {"": b""}
-        known, parts = self.ids, list(map(self._stem_and_end, words))
-        new = [w for w in {w for pair in parts for w in pair} if w not in known]
+    def distinct(self, texts: pa.ChunkedArray) -> set[str]:
+        """The words that must be in the table to encode the texts."""
+        found: set[str] = set()
+        for part in _slices_of(texts):
+            words = pc.ascii_split_whitespace(pa.array(part, pa.string())).flatten().unique()
+            found.update(w for pair in map(self._stem_and_end, words.to_pylist()) for w in pair)
+        return found - {""}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
         # Neither normaliser nor pre-tokenizer changes a word of a-z, so the model can have it at once.
-        model, rest = self.tokenizer.model, []
-        for word in new:
+        model, found, rest = self.tokenizer.model, {}, []
+        for word in words:
             if word.isascii() and word.isalpha() and word.islower():
-                known[word] = array("I", [token.id for token in model.tokenize(word)]).tobytes()
+                found[word] = array("I", [token.id for token in model.tokenize(word)]).tobytes()
             else:
                 rest.append(word)
         for at in range(0, len(rest), 10_000):
             part = rest[at : at + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded, strict=True))
-        return [known[stem] + known[end] for stem, end in parts]
+            found.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded, strict=True))
+        return [found[word] for word in words]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. What the table lacks is encoded and added."""
+        parts = list(map(self._stem_and_end, words))
+        needed = {w for pair in parts for w in pair}
+        if len(self.ids) > WORDS_KEPT and not needed <= self.ids.keys():
+            self.ids = {"": b""}
+        new = list(needed - self.ids.keys())
+        self.ids.update(zip(new, self.encode_words(new), strict=True))
+        return [self.ids[stem] + self.ids[end] for stem, end in parts]
+
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for null."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            text = text.as_py() or ""
-            if len(text) > CHARS_AT_ONCE:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-                yield np.concatenate([np.concatenate(list(self._encode([part]))) for part in _parts(text)])
-                continue
-            waiting.append(text)
-            size += len(text)
-            if size > CHARS_AT_ONCE:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-        yield from self._encode(waiting)
+        long: list[np.ndarray] = []
+        for part, goes_on in _slices_with_ends(texts):
+            found = list(self._encode(part))
+            if goes_on or long:
+                long += found
+                if not goes_on:
+                    yield np.concatenate(long)
+                    long = []
+            else:
+                yield from found
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if not texts:
-            return
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         distinct = words.flatten().dictionary_encode()
         at = distinct.indices.to_numpy()
@@ -132,6 +149,30 @@ class WordTable:
             yield joined[start:stop]
 
 
+def _slices_with_ends(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[list[str], bool]]:
+    """The texts in lists of limited size, null as empty. A longer text comes
+    alone and in parts, each but the last marked as going on."""
+    waiting: list[str] = []
+    size = 0
+    for text in texts:
+        text = text.as_py() or ""
+        if waiting and size + len(text) > CHARS_AT_ONCE:
+            yield waiting, False
+            waiting, size = [], 0
+        if len(text) > CHARS_AT_ONCE:
+            parts = list(_parts(text))
+            yield from (([part], at < len(parts)) for at, part in enumerate(parts, start=1))
+            continue
+        waiting.append(text)
+        size += len(text)
+    if waiting:
+        yield waiting, False
+
+
+def _slices_of(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
+    return (part for part, _ in _slices_with_ends(texts))
+
+
 def _parts(text: str) -> Iterator[str]:
     """A long text in parts that end at white space."""
     start = 0
@@ -143,19 +184,6 @@ def _parts(text: str) -> Iterator[str]:
         start = stop
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """The token ids of a text column, as unsigned 32-bit little-endian numbers
-    in a binary value. Null and empty texts have no ids (an empty value)."""
-
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable.of(vocabulary)
-        for texts in batches:
-            yield _in_slices(texts, pa.binary(), lambda part: (i.tobytes() for i in table.encode(part)))
-
-    return ids(text)
-
-
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text of a binary column of token ids: their pieces, joined by single
     spaces. An empty value has an empty text, null has null."""
@@ -169,21 +197,6 @@ def decode(ids: Column, vocabulary: str) -> Column:
     return texts(ids)
 
 
-def encode_and_decode(text: Column, vocabulary: str) -> Column:
-    """A struct of ``token_ids`` and the text ``decoded`` from them, as ``encode``
-    and ``decode`` give, in one Python worker for each task instead of two."""
-
-    @F.arrow_udf("token_ids binary, decoded string")
-    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, pieces = WordTable.of(vocabulary), _pieces(vocabulary)
-        for texts in batches:
-            ids = _in_slices(texts, pa.binary(), lambda part: (i.tobytes() for i in table.encode(part)))
-            decoded = _in_slices(ids, pa.string(), lambda part: (_joined(v.as_buffer(), pieces) for v in part))
-            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
-
-    return both(text)
-
-
 def _pieces(vocabulary: str) -> pa.Array:
     """The vocabulary's pieces by id, each with the space that joins it to the next."""
     content = json.loads(vocabulary)
@@ -204,20 +217,57 @@ def _joined(ids: pa.Buffer, by_id: pa.Array) -> str:
     return found.buffers()[2][: max(0, end - 1)].to_pybytes().decode()
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with one more column: the token ids of its texts. A column of
-    that name is replaced. No row is dropped, and an empty table stays empty."""
-    return docs.withColumn(ids_col, encode(F.col(text_col), read_vocabulary(vocabulary_path)))
+def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_col: str = "text", ids_col: str = "token_ids",
+                     decoded_col: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` with one more column: the token ids of its texts, as unsigned
+    32-bit little-endian numbers in a binary value, which is empty for null and
+    empty texts. ``decoded_col`` takes the text decoded from them. Columns of
+    these names are replaced. No row is dropped, repeated rows stay, and an
+    empty table stays empty."""
+    vocabulary = read_vocabulary(vocabulary_path)
+    added = [(ids_col, "binary")] + ([(decoded_col, "string")] if decoded_col else [])
+    kept = docs.drop(*(name for name, _ in added if name != text_col))
+    same = [name for name in kept.columns if name not in dict(added)]
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    hashed = [name for name, kind in kept.dtypes if "map<" not in kind and "variant" not in kind]
+    block = free_name(kept, "block")
+    # Both steps group this frame by block, so Spark moves the texts once and reuses that exchange.
+    dealt = kept.withColumn(block, F.pmod(F.xxhash64(*hashed), F.lit(size // block_bytes + 1))).groupBy(block)
+
+    def distinct_words(rows: pa.Table) -> pa.Table:
+        words = pa.array(sorted(WordTable.of(vocabulary).distinct(rows.column(text_col))), pa.string())
+        return pa.table({"block": pa.repeat(rows.column(block)[0], len(words)), "word": words})
+
+    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").dictionary_encode()
+            ids = pa.array(WordTable.of(vocabulary).encode_words(words.dictionary.to_pylist()), pa.binary())
+            yield pa.record_batch([*batch.columns, ids.take(words.indices)], ["block", "word", "ids"])
+
+    def join_by_position(rows: pa.Table, words: pa.Table) -> pa.Table:
+        table = WordTable.of(vocabulary).with_words(dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist(), strict=True)))
+        ids = pa.array((found.tobytes() for found in table.encode(rows.column(text_col))), pa.binary())
+        rows = rows.select(same).append_column(ids_col, ids)
+        if decoded_col:
+            pieces = _pieces(vocabulary)
+            rows = rows.append_column(decoded_col, pa.array((_joined(v.as_buffer(), pieces) for v in ids), pa.string()))
+        return rows
+
+    words = dealt.applyInArrow(distinct_words, "block long, word string")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_once, "block long, word string, ids binary")
+    schema = kept.select(*same).schema
+    for name, kind in added:
+        schema = schema.add(name, kind)
+    return dealt.cogroup(encoded.groupBy("block")).applyInArrow(join_by_position, schema)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For every row of ``documents``: the number of its tokens, and digests of
     its ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = docs.select("doc_id", encode_and_decode(F.col("text"), read_vocabulary()).alias("coded"))
-    return coded.select(
+    return encode_documents(docs, decoded_col="text").select(
         "doc_id",
-        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
-        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import boilerplate, bpe, language, mixing, passages, piecewise, repeats, simhash, token_files, vectors
 
@@ -126,11 +128,29 @@ def test_tokens_equal_the_library(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
-    for r in bpe.encode_documents(docs).collect():
-        assert np.frombuffer(r.token_ids, "<u4").tolist() == tokenizer.encode(r.text or "", add_special_tokens=False).ids
+    # Blocks of 1,000 bytes share words; the added columns have the names of the helper columns.
+    docs = docs.withColumn("block", F.lit("b")).withColumn("word", F.array(F.lit(None).cast("string")))
+    found = bpe.encode_documents(docs, decoded_col="decoded", block_bytes=1000)
+    assert found.columns == [*docs.columns, "token_ids", "decoded"] and found.select(docs.columns).exceptAll(docs).isEmpty()
+    rows = found.withColumn("again", bpe.decode(F.col("token_ids"), bpe.read_vocabulary())).collect()
+    assert len(rows) == docs.count()
+    for r in rows:
+        ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
+        assert r.decoded == r.again == tokenizer.decode(ids, skip_special_tokens=False)
     assert bpe.encode_documents(empty).count() == 0
 
 
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "CHARS_AT_ONCE", 100)
+    texts = [prose(1, 5), prose(2, 90), None, "x" * 250, prose(3, 40), ""]
+    tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
+    found = bpe.WordTable(bpe.read_vocabulary()).encode(pa.array(texts))
+    assert [i.tolist() for i in found] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(docs, empty, tmp_path):
     files = token_files.write_token_files(docs, str(tmp_path / "ids"))
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
