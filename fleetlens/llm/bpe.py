@@ -3,8 +3,8 @@
 Texts are dealt to blocks and cut into words at white space. The distinct words
 of all blocks come together by word, where each is encoded once. Their ids
 return to the blocks and are joined back by the positions of the words.
-Decoding joins ids with their pieces. A block sends and receives each of its
-words once, however often the texts repeat it.
+Decoding joins ids with their pieces. A block sends each of its words once,
+however often its texts repeat it, in one packed list for each range of hashes.
 
 This holds for tokenizers that drop white space, never merge across it and cut
 words from punctuation, as word-level BPE does. The
@@ -16,7 +16,9 @@ from __future__ import annotations
 import copy
 import json
 import os
+import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -66,6 +68,7 @@ class WordTable:
         self.tokenizer.no_padding()
         self.folds_case = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
         self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self.ids: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -184,6 +187,30 @@ def _parts(text: str) -> Iterator[str]:
         start = stop
 
 
+def _by_bucket(words: set[str], buckets: int) -> dict[int, list[str]]:
+    """The words by ranges of a hash, each list in order."""
+    dealt = defaultdict(list)
+    for word in sorted(words):
+        dealt[zlib.crc32(word.encode()) % buckets].append(word)
+    return dealt
+
+
+def _pack(words: list[bytes], id_type: np.dtype) -> tuple[bytes, bytes]:
+    """The ids of all words, and bits that say where each word ends: a zero for
+    each of its ids, then a one."""
+    ends = np.cumsum([len(ids) // 4 for ids in words]) + np.arange(len(words))
+    bits = np.zeros(ends[-1] + 1, bool)
+    bits[ends] = True
+    return np.frombuffer(b"".join(words), "<u4").astype(id_type).tobytes(), np.packbits(bits).tobytes()
+
+
+def _unpack(ids: bytes, ends: bytes, id_type: np.dtype) -> list[bytes]:
+    data = np.frombuffer(ids, id_type).astype("<u4").tobytes()
+    at = np.flatnonzero(np.unpackbits(np.frombuffer(ends, "u1")))
+    stops = (4 * (at - np.arange(len(at)))).tolist()
+    return [data[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
+
+
 def decode(ids: Column, vocabulary: str) -> Column:
     """The text of a binary column of token ids: their pieces, joined by single
     spaces. An empty value has an empty text, null has null."""
@@ -229,23 +256,33 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_c
     kept = docs.drop(*(name for name, _ in added if name != text_col))
     same = [name for name in kept.columns if name not in dict(added)]
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks)
     hashed = [name for name, kind in kept.dtypes if "map<" not in kind and "variant" not in kind]
     block = free_name(kept, "block")
     # Both steps group this frame by block, so Spark moves the texts once and reuses that exchange.
-    dealt = kept.withColumn(block, F.pmod(F.xxhash64(*hashed), F.lit(size // block_bytes + 1))).groupBy(block)
+    dealt = kept.withColumn(block, F.pmod(F.xxhash64(*hashed), F.lit(blocks))).groupBy(block)
 
     def distinct_words(rows: pa.Table) -> pa.Table:
-        words = pa.array(sorted(WordTable.of(vocabulary).distinct(rows.column(text_col))), pa.string())
-        return pa.table({"block": pa.repeat(rows.column(block)[0], len(words)), "word": words})
-
-    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array(WordTable.of(vocabulary).encode_words(words.dictionary.to_pylist()), pa.binary())
-            yield pa.record_batch([*batch.columns, ids.take(words.indices)], ["block", "word", "ids"])
+        asked = _by_bucket(WordTable.of(vocabulary).distinct(rows.column(text_col)), buckets)
+        # Distinct words have little in common that the shuffle's own compression could find.
+        lists = [zlib.compress(" ".join(words).encode(), 1) for words in asked.values()]
+        return pa.table({"block": pa.repeat(rows.column(block)[0], len(asked)), "bucket": pa.array(asked, pa.int64()), "words": pa.array(lists, pa.binary())})
+
+    def encode_once(asked: pa.Table) -> pa.Table:
+        table = WordTable.of(vocabulary)
+        lists = [zlib.decompress(words).decode().split(" ") for words in asked.column("words").to_pylist()]
+        distinct = list(set().union(*lists))
+        ids = dict(zip(distinct, table.encode_words(distinct), strict=True))
+        packed = [_pack([ids[word] for word in words], table.id_type) for words in lists]
+        return asked.select(["block", "bucket"]).append_column("ids", pa.array([i for i, _ in packed], pa.binary())).append_column("ends", pa.array([e for _, e in packed], pa.binary()))
 
     def join_by_position(rows: pa.Table, words: pa.Table) -> pa.Table:
-        table = WordTable.of(vocabulary).with_words(dict(zip(words.column("word").to_pylist(), words.column("ids").to_pylist(), strict=True)))
+        table = WordTable.of(vocabulary)
+        asked, known = _by_bucket(table.distinct(rows.column(text_col)), buckets), {}
+        for bucket, ids, ends in zip(*(words.column(name).to_pylist() for name in ("bucket", "ids", "ends")), strict=True):
+            known.update(zip(asked[bucket], _unpack(ids, ends, table.id_type), strict=True))
+        table = table.with_words(known)
         ids = pa.array((found.tobytes() for found in table.encode(rows.column(text_col))), pa.binary())
         rows = rows.select(same).append_column(ids_col, ids)
         if decoded_col:
@@ -253,8 +290,8 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_c
             rows = rows.append_column(decoded_col, pa.array((_joined(v.as_buffer(), pieces) for v in ids), pa.string()))
         return rows
 
-    words = dealt.applyInArrow(distinct_words, "block long, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_once, "block long, word string, ids binary")
+    words = dealt.applyInArrow(distinct_words, "block long, bucket long, words binary")
+    encoded = words.groupBy("bucket").applyInArrow(encode_once, "block long, bucket long, ids binary, ends binary")
     schema = kept.select(*same).schema
     for name, kind in added:
         schema = schema.add(name, kind)
