@@ -15,6 +15,7 @@ MODULES = [
     "fleetlens.plans.trends",
     "fleetlens.plans.fleet",
     "fleetlens.plans.lifecycle",
+    "fleetlens.plans.followup",
     "fleetlens.plans.audits",
     "fleetlens.plans.exports",
     "fleetlens.plans.calendar",
