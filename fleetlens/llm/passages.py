@@ -1,14 +1,21 @@
 """Substring dedup by hashing units of text.
 
-Texts are cut at line ends and sentence ends. Each unit is normalised and
-hashed, the digests are grouped over the whole corpus, and only the earliest
-occurrence of a repeated unit stays. The others are reported, or removed, by
-their offsets in the original text.
+Texts are cut at line ends and sentence ends. A unit is a sentence with enough
+words, or the shortest run of adjacent sentences that has enough together. Each
+unit is normalised and hashed, the digests are grouped over the whole corpus,
+and only the earliest occurrence of a repeated unit stays. The others are
+reported by their offsets in the original text.
+
+Every sentence gives the shortest run that starts with it and the shortest one
+that ends with it. Together these cover each repeated line, and each repeated
+passage of whole sentences, to its last sentence. A repeated part of a sentence
+is not found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,38 +25,74 @@ from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
 
-# Shorter units recur in unrelated texts and are left alone.
+# Shorter passages recur in unrelated texts and are left alone.
 MIN_WORDS = 8
-UNIT = re.compile(r"[^.!?\n]+[.!?]*")
+SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 # Units sent to Spark at a time.
 ROWS = 50_000
 DIGEST = ["unit_a", "unit_b"]
 
 
+def shortest_runs(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Start and stop of each run of sentences that has ``min_words`` words, but
+    not without its first sentence or not without its last one."""
+    starts, stops, before, opened = [], [], [0], []
+    for unit in SENTENCE.finditer(text):
+        words, start = len(unit[0].split()), unit.start()
+        if words:
+            # The rest of a word that was cut, as in 3.14, is no further word.
+            rest = start > 0 and not text[start - 1].isspace() and not text[start].isspace()
+            starts.append(start)
+            stops.append(unit.end())
+            opened.append(before[-1] - rest)
+            before.append(before[-1] + words - rest)
+    runs = set()
+    for n in range(len(starts)):
+        last = bisect_left(before, opened[n] + min_words, n + 1) - 1
+        if last < len(starts):
+            runs.add((starts[n], stops[last]))
+        first = bisect_right(opened, before[n + 1] - min_words, 0, n + 1) - 1
+        if first >= 0:
+            runs.add((starts[first], stops[n]))
+    return sorted(runs)
+
+
 def text_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """One row for each unit of at least ``min_words`` words: document id,
-    ``start`` and ``stop`` in code points, and a digest of 128 bits that
+    """One row for each unit of at least ``min_words`` words: document id, text
+    hash, ``start`` and ``stop`` in code points, and a digest of 128 bits that
     ignores case and white space."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
-            for doc, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                for unit in UNIT.finditer(text.as_py() or ""):
-                    words = unit[0].lower().split()
-                    if len(words) >= min_words:
-                        high, low = divmod(xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "surrogatepass")), 2**64)
-                        for column, value in zip(columns, (doc, unit.start(), unit.end(), high - 2**63, low - 2**63), strict=True):
-                            column.append(value)
+            columns: list[list] = [[], [], [], [], [], []]
+            for doc, text_hash, value in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
+                text = value.as_py() or ""
+                for start, stop in shortest_runs(text, min_words):
+                    words = " ".join(text[start:stop].lower().split())
+                    high, low = divmod(xxhash.xxh3_128_intdigest(words.encode("utf-8", "surrogatepass")), 2**64)
+                    for column, item in zip(columns, (doc, text_hash, start, stop, high - 2**63, low - 2**63), strict=True):
+                        column.append(item)
                 if len(columns[0]) >= ROWS:
                     yield table(columns)
-                    columns = [[], [], [], [], []]
+                    columns = [[], [], [], [], [], []]
             yield table(columns)
 
     def table(columns: list[list]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "start", "stop", *DIGEST])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "text_hash", "start", "stop", *DIGEST])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(cut, "doc long, start long, stop long, unit_a long, unit_b long")
+    texts = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), text_col)
+    return texts.mapInArrow(cut, "doc long, text_hash long, start long, stop long, unit_a long, unit_b long")
+
+
+def later_occurrences(units: DataFrame) -> DataFrame:
+    """The units that repeat an earlier one, which is in the column ``first``.
+
+    Occurrences rank by document id, null last, then by text hash and offset.
+    One that overlaps the first is none of its own."""
+    rank = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_hash", "start", "stop")
+    first = units.groupBy(*DIGEST).agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    same_text = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return units.join(first, DIGEST).where(~same_text | (F.col("start") >= F.col("first.stop")))
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -57,13 +100,10 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and ``stop`` in code points, and ``first_doc`` and ``first_start`` of the
     occurrence that stays.
 
-    Occurrences rank by document id, null last, then by offset. Null and empty
-    texts have no units. Rows equal in id and text tie: their units at the same
-    offset all stay. An empty table gives an empty result."""
-    units = text_units(docs, id_col, text_col, min_words)
-    rank = F.struct(F.col("doc").isNull().alias("unnamed"), F.col("doc").alias("doc"), F.col("start").alias("start"))
-    first = units.groupBy(*DIGEST).agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    again = units.join(first, DIGEST).where(rank != F.col("first"))
+    Units can overlap. Null and empty texts have no units. Rows equal in id and
+    text tie: their units at the same offset all stay. An empty table gives an
+    empty result."""
+    again = later_occurrences(text_units(docs, id_col, text_col, min_words))
     return again.select(
         F.col("doc").alias(id_col), "start", "stop", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start")
     )

@@ -115,6 +115,16 @@ def test_repeated_passages_keep_the_first(docs, empty):
     assert passages.repeated_units(empty).count() == 0
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    line = "The lamp is out. Bring another one. Mind the step. Thanks."
+    rows = [(1, f"{prose(1, 20)}\n{line}\n{prose(2, 20)}", "a", "en"), (2, f"{prose(3, 20)}\n{line}\n{prose(4, 20)}", "a", "en")]
+    rows += [(3, f"{prose(5, 20)}\nMind the step. {prose(6, 20)}", "a", "en"), (4, "Go on. " * 6, "a", "en")]
+    found = passages.repeated_units(spark.createDataFrame(rows, SCHEMA)).collect()
+    start = rows[1][1].index(line)
+    assert {r.doc_id for r in found} == {2}  # one short sentence is no passage, and a passage does not repeat itself by overlapping
+    assert {n for r in found for n in range(r.start, r.stop)} == set(range(start, start + len(line)))
+
+
 def test_boilerplate_lines_stay_in_their_first_document(spark, empty):
     rows = [(n, f"Own line {n}\nAll  rights reserved", f"site{n % 12}", "en") for n in range(24)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
