@@ -4,7 +4,7 @@ Texts are cut at line ends and sentence ends. A unit is a sentence with enough
 words, or the shortest run of adjacent sentences that has enough together. Each
 unit is normalised and hashed, the digests are grouped over the whole corpus,
 and only the earliest occurrence of a repeated unit stays. The others are
-reported by their offsets in the original text.
+reported, or removed, by their offsets in the original text.
 
 Every sentence gives the shortest run that starts with it and the shortest one
 that ends with it. Together these cover each repeated line, and each repeated
@@ -18,9 +18,10 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
@@ -109,6 +110,56 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of ``documents`` that repeats an earlier one, by its offsets."""
-    return repeated_units(read_table(spark, folder, "documents"))
+def without_ranges(text: Column, starts: Column, stops: Column) -> Column:
+    """``text`` without the given ranges, which come sorted, and ``start`` and
+    ``stop`` of what was cut, with ranges joined that touch or overlap."""
+
+    @F.pandas_udf("text string, start array<long>, stop array<long>")
+    def cut_out(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, *bounds in columns:
+            rows = []
+            for text, *ranges in zip(texts, *bounds, strict=True):
+                if text is None:
+                    rows.append((None, None, None))
+                    continue
+                cut: list[list[int]] = []
+                for start, stop in zip(*(r.tolist() for r in ranges), strict=True):
+                    if cut and start <= cut[-1][1]:
+                        cut[-1][1] = max(cut[-1][1], stop)
+                    else:
+                        cut.append([start, stop])
+                begins, ends = [c[0] for c in cut], [c[1] for c in cut]
+                left = "".join(text[i:j] for i, j in zip([0, *ends], [*begins, len(text)], strict=True))
+                rows.append((left, begins, ends))
+            yield pd.DataFrame(rows, columns=["text", "start", "stop"])
+
+    return cut_out(text, starts, stops)
+
+
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, removed_col: str = "removed"
+) -> DataFrame:
+    """The documents without the passages that repeat an earlier one.
+
+    ``removed_col`` is added, or replaced: ``start`` and ``stop`` in code points
+    of the original text for each range that was cut out, in order. All else of
+    the text stays, line ends too, so a text that is a copy can end up empty.
+    No row is dropped. Null texts stay null. Rows equal in id and text are
+    treated alike."""
+    again = later_occurrences(text_units(docs, id_col, text_col, min_words))
+    by_text = again.groupBy("doc", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].cast("long").alias("row_doc"), F.xxhash64(docs[text_col]).alias("row_hash"))
+    joined = rows.join(by_text, rows["row_doc"].eqNullSafe(by_text["doc"]) & (rows["row_hash"] == by_text["text_hash"]), "left")
+    text = F.col("row")[text_col]
+    # Texts that stay whole are not sent to Python.
+    found = joined.select("row", "cuts", without_ranges(F.when(F.col("cuts").isNotNull(), text), F.col("cuts.start"), F.col("cuts.stop")).alias("found"))
+    ranges = F.coalesce(F.arrays_zip("found.start", "found.stop"), F.array()).cast("array<struct<start:bigint,stop:bigint>>")
+    left = F.when(F.col("cuts").isNull(), text).otherwise(F.col("found.text"))
+    kept = [left.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != removed_col.lower()]
+    return found.select(*kept, ranges.alias(removed_col))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of ``documents`` with its text after the removal of passages
+    that repeat an earlier one, and the ranges removed."""
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))

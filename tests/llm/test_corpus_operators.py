@@ -125,6 +125,24 @@ def test_repeated_passages_of_short_sentences(spark):
     assert {n for r in found for n in range(r.start, r.stop)} == set(range(start, start + len(line)))
 
 
+def test_repeated_passages_are_removed(spark, docs, empty):
+    found = passages.remove_repeats(docs)
+    assert found.columns == [*docs.columns, "removed"] and found.count() == docs.count()
+    texts, left = ({r.doc_id: r for r in df.collect()} for df in (docs, found))
+    for n, row in left.items():
+        kept, at = "", 0
+        for start, stop in row.removed:
+            assert at <= start < stop
+            kept, at = kept + texts[n].text[at:start], stop
+        assert row.text == (None if texts[n].text is None else kept + texts[n].text[at:])
+    assert left[2].text == "" and left[1].text == texts[1].text and left[4].text == texts[4].text
+    assert prose(2, 60) not in left[5].text and prose(6, 30) in left[5].text and prose(7, 20) in left[5].text
+    assert passages.remove_repeats(empty).count() == 0
+    # Different texts under one id are told apart.
+    twice = spark.createDataFrame([(1, prose(1, 20), "a", "en"), (1, f"{prose(1, 20)}\n{prose(2, 20)}", "a", "en")], SCHEMA)
+    assert sum(r.text.count(prose(1, 20)) for r in passages.remove_repeats(twice).collect()) == 1
+
+
 def test_boilerplate_lines_stay_in_their_first_document(spark, empty):
     rows = [(n, f"Own line {n}\nAll  rights reserved", f"site{n % 12}", "en") for n in range(24)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
