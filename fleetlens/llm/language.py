@@ -23,7 +23,7 @@ from fleetlens.catalog import read_table
 from fleetlens.llm.storage import free_name, stored
 from fleetlens.operators.broadcast import checked_broadcast
 
-# Labelled documents that the trigram model is fitted on, about.
+# Labelled documents of each language that the trigram model is fitted on, about.
 SAMPLE_ROWS = 4_000
 GRAM_BITS = 15
 # Neighbouring trigrams share bytes, so each counts as less than a full piece of evidence.
@@ -44,10 +44,15 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 def fit_trigrams(labelled: DataFrame, text_col: str, language_col: str, rows: int = SAMPLE_ROWS) -> dict[str, np.ndarray]:
     """Log probabilities of the trigram buckets for each language, from about
-    ``rows`` of the labelled documents, chosen by a hash of their text."""
+    ``rows`` labelled documents of each, or all if it has fewer. They are chosen
+    by a hash of their text, the least one always, so no language is left out."""
     known = labelled.where(F.col(language_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(language_col).alias("language"), F.col(text_col).alias("text"))
-    share = min(1.0, rows / max(1, known.count()))
-    sample = known.where(F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53) < share)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53)
+    found = known.groupBy("language").agg(F.count("*").alias("documents"), F.min(draw).alias("least")).collect()  # one row a language
+    if not found:
+        return {}
+    shares = F.create_map(*[F.lit(x) for r in found for x in (r.language, max(r.least, rows / r.documents))])
+    sample = known.where(draw <= shares[F.col("language")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

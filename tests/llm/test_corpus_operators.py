@@ -209,6 +209,13 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.keep_identified(empty).count() == 0
 
 
+def test_rare_languages_are_in_the_model(spark):
+    rows = [(n, prose(n, 20), "a", "en") for n in range(400)] + [(400, "fluss stein lampe morgen", "b", "de")]
+    rows += [(401 + n, "pont papier jardin cuivre", "b", "fr") for n in range(30)]  # copies share one hash
+    model = language.fit_trigrams(spark.createDataFrame(rows, SCHEMA), "text", "lang", rows=4)
+    assert list(model) == ["de", "en", "fr"]
+
+
 def test_vector_links_equal_brute_force(spark):
     pick = np.random.default_rng(5)
     base = pick.normal(size=(40, 16))
