@@ -3,8 +3,10 @@
 A rolling hash over a few bytes decides where a text is cut, so the cuts follow
 the content: an insertion moves them along and changes only the pieces that it
 touches. Each piece gives one character of the signature. The block size, the
-mean distance of two cuts, grows with the text, and a signature for twice the
-block size is kept too, so that texts of different lengths stay comparable.
+mean distance of two possible cuts and the least length of a piece, grows with
+the text, and a signature for twice the block size is kept too, so that texts of
+different lengths stay comparable. The least length keeps a repetitive part,
+which can have a possible cut every few bytes, from outweighing the rest.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ from fleetlens.llm.storage import free_name
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 WINDOW = 7
 SMALLEST_BLOCK = 3
+# A signature has at least half as many pieces if the text allows; repetitive
+# texts can have many more.
 LENGTH = 64
+# Most characters of a signature.
+LONGEST = 1 << 14
 # Signatures without a common run of this many pieces are unrelated: single
 # pieces of unrelated texts are often equal by chance.
 COMMON_RUN = 4
@@ -31,7 +37,7 @@ FACTORS = np.array([pow(0x9E3779B1, n, 2**32) for n in range(WINDOW)], "u4")
 
 
 def _cuts(data: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the pieces of ``block`` end, and which ends hold for twice the block."""
+    """Where pieces of ``block`` can end, and which ends hold for twice the block."""
     ends, doubled = [], []
     for at in range(0, len(data) - WINDOW + 1, BYTES_AT_ONCE):
         part = data[at : at + BYTES_AT_ONCE + WINDOW - 1].astype("u4")
@@ -46,9 +52,24 @@ def _cuts(data: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*ends, np.empty(0, "i8")]).astype("i8"), np.concatenate([*doubled, np.empty(0, bool)]).astype(bool)
 
 
+def _apart(ends: np.ndarray, least: int) -> np.ndarray:
+    """The ends without those that would close a piece of under ``least`` bytes."""
+    kept, last = [], 0
+    for end in ends.tolist():
+        if end - last >= least:
+            kept.append(end)
+            last = end
+    return np.array(kept, "i8")
+
+
 def _signature(data: bytes, ends: np.ndarray) -> str:
-    """One character for each piece; the last one covers all that is left."""
-    bounds = [0, *ends[: LENGTH - 1].tolist(), len(data)]
+    """One character for each piece. With more than ``LONGEST`` pieces, each
+    character covers 2, 4, 8 or more neighbours, so that all parts of the text
+    count alike."""
+    together = 1
+    while len(ends) >= LONGEST * together:
+        together *= 2
+    bounds = [0, *ends[together - 1 :: together].tolist(), len(data)]
     return "".join(ALPHABET[xxhash.xxh3_64_intdigest(data[i:j]) & 63] for i, j in zip(bounds, bounds[1:], strict=False) if j > i)
 
 
@@ -61,10 +82,10 @@ def fingerprint(text: str | None) -> str:
     while block * LENGTH < len(data):
         block *= 2
     ends, doubled = _cuts(view, block)
-    while len(ends) < LENGTH // 2 and block > SMALLEST_BLOCK:
+    while len(own := _apart(ends, block)) < LENGTH // 2 and block > SMALLEST_BLOCK:
         block //= 2
         ends, doubled = _cuts(view, block)
-    return f"{block}:{_signature(data, ends)}:{_signature(data, ends[doubled])}"
+    return f"{block}:{_signature(data, own)}:{_signature(data, _apart(ends[doubled], 2 * block))}"
 
 
 def _edit_likeness(a: str, b: str) -> float:

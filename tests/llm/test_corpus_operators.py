@@ -197,6 +197,16 @@ def test_piecewise_likeness():
     assert piecewise.fingerprint(None) == piecewise.fingerprint("")
 
 
+def test_piecewise_likeness_covers_repetitive_texts(monkeypatch):
+    repetitive = f"{prose(16, 12)} " * 100
+    size = len(repetitive)
+    texts = [repetitive + prose(seed, size)[:size] for seed in (100, 101)]  # the second half differs
+    assert 0.3 < piecewise.likeness_of(*map(piecewise.fingerprint, texts)) < 0.8
+    monkeypatch.setattr(piecewise, "LONGEST", 16)
+    assert 0.2 < piecewise.likeness_of(*map(piecewise.fingerprint, texts)) < 0.8
+    assert all(len(signature) <= 16 for signature in piecewise.fingerprint(texts[0]).split(":")[1:])
+
+
 def test_languages_of_held_out_texts(spark, empty):
     other = "fluss stein lampe morgen brücke papier norden garten kupfer zeichen".split()
     rows = [(n, prose(n, 40), "a", "en") for n in range(60)]
