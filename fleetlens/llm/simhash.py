@@ -160,6 +160,18 @@ def link_fingerprints(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
     return edges
 
 
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` (``id``, ``print`` and others) with ``component``, a number of
+    the row's group, and ``component_id``, the group's smallest id."""
+    nodes = prints.groupBy("print").agg(F.min("id").alias("first_id"))
+    parts = connected_components(link_fingerprints(nodes.select("print"), radius), "a", "b")
+    classes = nodes.join(parts, nodes["print"] == parts["node"], "left").select(
+        nodes["print"], "first_id", F.coalesce("component", nodes["print"]).alias("component")
+    )
+    least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(classes.join(least, "component").select("print", "component", "component_id"), "print")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -175,14 +187,7 @@ def near_duplicate_groups(
     of nothing but null ids has a null component. An empty table gives an
     empty result."""
     prints = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("print")), "fingerprints")
-    nodes = prints.groupBy("print").agg(F.min("id").alias("first_id"))
-    parts = connected_components(link_fingerprints(nodes.select("print"), radius), "a", "b")
-    classes = nodes.join(parts, nodes["print"] == parts["node"], "left").select(
-        nodes["print"], "first_id", F.coalesce("component", nodes["print"]).alias("component")
-    )
-    least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(least, "component").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return _grouped(prints, radius).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -190,14 +195,18 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates of a document with a smaller id.
-
-    All columns stay. Rows with a null id are kept, because nothing tells them
-    apart, and so are repeated rows of one id with different fingerprints'
-    groups; exact repeats of a kept row are reduced to one."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(free_name(docs, "dropped_id"))).distinct()
-    return docs.join(dropped, docs[id_col] == dropped[dropped.columns[0]], "left_anti")
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    All columns stay. A row is told by its id and its text, so rows that share
+    an id but not a group are decided apart. A null id comes last in its group,
+    and exact repeats of a kept row are reduced to one."""
+    id_hash, text_hash = free_name(docs, "id_hash"), free_name(docs, "text_hash")
+    keys = {id_hash: F.xxhash64(docs[id_col]), text_hash: F.xxhash64(docs[text_col])}
+    prints = docs.select(docs[id_col].alias("id"), simhash(docs[text_col]).alias("print"), *[key.alias(f"key_{n}") for n, key in enumerate(keys.values())])
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key_0", "key_1")
+    first = _grouped(stored(prints, "fingerprints"), MAX_DISTANCE).groupBy("component").agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.key_0").alias(id_hash), F.col("first.key_1").alias(text_hash))
+    return docs.withColumns(keys).join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

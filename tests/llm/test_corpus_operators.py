@@ -79,6 +79,15 @@ def test_near_duplicate_documents(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, empty):
+    a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
+    # Id 2 has a copy of document 1 and a text of its own; document 3 is repeated.
+    rows = [(1, a, "a", "en"), (2, a, "a", "en"), (2, b, "a", "en"), (3, c, "a", "en"), (3, c, "a", "en"), (None, c, "a", "en")]
+    found = simhash.keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, a), (2, b), (3, c)]
+    assert simhash.keep_one_of_each_group(empty).count() == 0
+
+
 def test_mixture_meets_targets(spark, docs, empty):
     sources = spark.createDataFrame([("a", 100, 1), ("b", 10, 2), (None, 90, 3)], "source string, source_size long, weight int")
     targets = {r.source: r.target for r in mixing.source_targets(sources).collect()}
