@@ -150,20 +150,21 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
             yield lang, texts
 
 
-def _range_bounds(docs: DataFrame, ranges: int, rows: int) -> Bounds:
+def _range_bounds(docs: DataFrame, ranges: int, size: int, rows: int) -> Bounds:
     """Phrases that cut the sorted runs of all texts into ranges of about equal
     size. They are drawn from a sample and decide nothing but the size of tasks."""
+    share = min(1.0, SAMPLED * (ranges + 100) / rows)
+    stride = int(size * share / (SAMPLED * ranges)) + 1  # about one run for each so many bytes
 
     def some_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = WordCutter(SPACES, BREAKS)
         for batch in batches:
             for lang, texts in _by_language(batch):
-                for text in texts:
-                    states = Automaton.of_texts([text], cutter)
-                    drawn = np.linspace(0, len(states.weights) - 1, min(SAMPLED, len(states.weights)), dtype="i8")
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(drawn), pa.string()), states.phrases(drawn)], ["lang", "phrase"])
+                states = Automaton.of_texts(texts, cutter)
+                drawn = np.arange(stride // 2, len(states.weights), stride)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(drawn), pa.string()), states.phrases(drawn)], ["lang", "phrase"])
 
-    sample = docs.sample(min(1.0, 2 * (ranges + 100) / rows), seed=1).mapInArrow(some_runs, "lang string, phrase string")
+    sample = docs.sample(share, seed=1).mapInArrow(some_runs, "lang string, phrase string")
     drawn = sorted((lang.encode(), [word + b" " for word in phrase.encode().split(b" ")]) for lang, phrase in sample.collect())
     chosen = [drawn[len(drawn) * n // ranges] for n in range(1, ranges)] if drawn else []
     return [(lang.decode(), words) for lang, words in chosen]
@@ -178,7 +179,7 @@ def count_runs(docs: DataFrame, min_count: int = MIN_COUNT, lang_col: str = "lan
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     total, rows = texts.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     ranges = (total or 0) // range_bytes + 1
-    bounds = _range_bounds(texts, ranges, rows) if ranges > 1 else []
+    bounds = _range_bounds(texts, ranges, total, rows) if ranges > 1 else []
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter, own = WordCutter(SPACES, BREAKS), defaultdict(list)
