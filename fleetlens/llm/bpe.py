@@ -32,12 +32,12 @@ from fleetlens.llm.storage import free_name
 
 VOCABULARY = "word_bpe_49k.json"
 # Text cut into words at a time; the arrays take some thirty times as much.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 4_000_000
 ROWS_AT_ONCE = 500
 # Text of a block; a longer document is a block of its own size.
 BLOCK_BYTES = 16 << 20
-# Distinct words that a worker remembers before it starts a new table.
-WORDS_KEPT = 300_000
+# Distinct words after which a worker's table drops those that are not in use.
+WORDS_KEPT = 1_500_000
 # An apostrophe is none of them: it can begin an ending such as 's.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -53,9 +53,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class WordTable:
     """Distinct words with their ids, filled as words appear.
 
-    Punctuation at a word's end is encoded apart from the word, and case is
-    folded first if the tokenizer folds it, so that ``Word,`` and ``word`` share
-    an entry."""
+    A word that is not in the table is parted from the punctuation at its end,
+    and case is folded if the tokenizer folds it, so that ``Word,`` takes its ids
+    from ``word`` and ``,``."""
 
     _shared: dict[int, WordTable] = {}
 
@@ -69,7 +69,9 @@ class WordTable:
         self.folds_case = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
         self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
-        self.ids: dict[str, bytes] = {"": b""}
+        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, "u4"), np.zeros(1, "i8")
+        self.words_kept = WORDS_KEPT
+        self.parted = {c: c.isalnum() for c in map(chr, range(128))}
 
     @classmethod
     def of(cls, vocabulary: str) -> WordTable:
@@ -82,12 +84,32 @@ class WordTable:
     def with_words(self, ids: dict[str, bytes]) -> WordTable:
         """This table with the given words in place of its own."""
         other = copy.copy(self)
-        other.ids = ids | {"": b""}
+        other._keep(np.zeros(0, "i8"))
+        other._add(ids)
+        other.words_kept = float("inf")
         return other
 
+    def _add(self, ids: dict[str, bytes]) -> None:
+        self.words = pa.concat_arrays([self.words, pa.array(ids, pa.string())])
+        sizes = np.fromiter(map(len, ids.values()), "i8", len(ids)) // 4
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids.values()), "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _keep(self, places: np.ndarray) -> None:
+        self.ids, self.ends = _gather(self.ids, self.ends, places)
+        self.words = self.words.take(pa.array(places))
+
+    def _is_parted(self, last: str) -> bool:
+        """Whether the tokenizer cuts between this character and punctuation.
+        Some letters turn into a letter and a mark, which joins what follows."""
+        if last not in self.parted:
+            text = self.tokenizer.normalizer.normalize_str(f"{last},")
+            self.parted[last] = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[-1][0] == ","
+        return self.parted[last]
+
     def _stem_and_end(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(PUNCTUATION)
-        if len(stem) < len(word) and (not stem[-1:].isalnum() or any(token in word for token in self.special)):
+        if len(stem) < len(word) and (not stem or not self._is_parted(stem[-1]) or any(token in word for token in self.special)):
             return word, ""
         return stem.lower() if self.folds_case and stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
 
@@ -113,15 +135,27 @@ class WordTable:
             found.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded, strict=True))
         return [found[word] for word in words]
 
-    def look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. What the table lacks is encoded and added."""
-        parts = list(map(self._stem_and_end, words))
-        needed = {w for pair in parts for w in pair}
-        if len(self.ids) > WORDS_KEPT and not needed <= self.ids.keys():
-            self.ids = {"": b""}
-        new = list(needed - self.ids.keys())
-        self.ids.update(zip(new, self.encode_words(new), strict=True))
-        return [self.ids[stem] + self.ids[end] for stem, end in parts]
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the table. What it lacks is encoded and added."""
+        found = pc.index_in(words, value_set=self.words)
+        if found.null_count:
+            if len(self.words) > self.words_kept:
+                self._keep(found.drop_null().unique().to_numpy())
+                found = pc.index_in(words, value_set=self.words)
+            missing, size = words.filter(found.is_null()), len(self.words)
+            unknown = missing.to_pylist()
+            parts = list(map(self._stem_and_end, unknown))
+            halves = pa.array(set().union(*parts) - {""}, pa.string())
+            places = pc.index_in(halves, value_set=self.words)
+            new = halves.filter(places.is_null()).to_pylist()
+            encoded = dict(zip(new, self.encode_words(new), strict=True))
+            known = halves.filter(places.is_valid()).to_pylist()
+            places = places.drop_null().to_numpy()
+            ids = encoded | {"": b""} | {word: self.ids[start:stop].tobytes() for word, start, stop in zip(known, self.ends[places].tolist(), self.ends[places + 1].tolist(), strict=True)}
+            self._add(encoded | {word: ids[stem] + ids[end] for word, (stem, end) in zip(unknown, parts, strict=True)})
+            added = pc.add(pc.index_in(missing, value_set=self.words.slice(size)), size)
+            found = pc.replace_with_mask(found, found.is_null(), added.cast(pa.int32()))
+        return found.to_numpy()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for null."""
@@ -139,19 +173,20 @@ class WordTable:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         distinct = words.flatten().dictionary_encode()
-        at = distinct.indices.to_numpy()
-        pieces = self.look_up(distinct.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, pieces), "i8", len(pieces)) // 4
-        starts = np.cumsum(lengths) - lengths
-        ids = np.frombuffer(b"".join(pieces), "<u4")
-        ends = np.cumsum(lengths[at])
-        places = np.repeat(starts[at] - (ends - lengths[at]), lengths[at]) + np.arange(ends[-1] if len(ends) else 0)
-        joined = ids[places]
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()]
+        places = self.look_up(distinct.dictionary)
+        joined, ends = _gather(self.ids, self.ends, places[distinct.indices.to_numpy()])
+        bounds = ends[words.offsets.to_numpy()]
         for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
             yield joined[start:stop]
 
 
+def _gather(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of values, stored end to end, at the given places, stored likewise."""
+    starts, sizes = ends[places], np.diff(ends)[places]
+    to = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts - to[:-1], sizes) + np.arange(to[-1])], to
+
+
 def _slices_with_ends(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[list[str], bool]]:
     """The texts in lists of limited size, null as empty. A longer text comes
     alone and in parts, each but the last marked as going on."""

@@ -95,6 +95,13 @@ class TokenFileReader:
         return np.frombuffer(data, "<u4")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, which is Spark's default one if none is given."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str | None = None, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode the documents and write them to ``folder`` in ascending id, null
     first, one file for each partition. Returns the table of files: ``place``
@@ -103,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str | None
     Null and empty texts are written with the end id alone. Rows with equal
     ids are ordered by their text's hash. No documents, no files. A task that
     runs again writes a file of a new name; only files in the table count."""
-    vocabulary = read_vocabulary(vocabulary_path)
+    vocabulary, folder = read_vocabulary(vocabulary_path), _qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(folder)

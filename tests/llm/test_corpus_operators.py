@@ -189,7 +189,12 @@ def test_long_texts_are_encoded_in_parts(monkeypatch):
 
 
 def test_token_files_round_trip(docs, empty, tmp_path):
+    from tokenizers import Tokenizer
+
     files = token_files.write_token_files(docs, str(tmp_path / "ids"))
+    tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
+    ids = sorted([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2] for r in docs.collect())
+    assert sorted(np.frombuffer(r.token_ids, "<u4").tolist() for r in token_files.read_token_files(files).collect()) == ids
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == [None, 1, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10]
     assert [r.start for r in found] == [sum(len(x.token_ids) // 4 for x in found[:n]) for n in range(len(found))]
@@ -247,3 +252,24 @@ def test_vector_links_equal_brute_force(spark):
         near = [m for m in range(len(rows)) if m != n and m % 2 == n % 2 and units[n] @ units[m] >= 0.98]
         assert found[n].n_links == len(near)
     assert all(found[n].n_links == 0 and found[n].kept for n, *_ in odd)
+
+
+def test_punctuation_behind_every_letter():
+    """Some letters are normalised to a letter and a mark, which joins the punctuation."""
+    from tokenizers import Tokenizer
+
+    letters = [c for c in map(chr, range(0x30000)) if c.isalnum()]
+    words = [w for c in letters for w in (f"{c},", f"wind{c}.)", f"{c}'s!")]
+    tokenizer = Tokenizer.from_str(bpe.read_vocabulary())
+    found = bpe.WordTable(bpe.read_vocabulary()).encode(pa.array(words))
+    assert [w for w, ids, e in zip(words, found, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True) if ids.tolist() != e.ids] == []
+
+
+def test_words_in_use_stay_in_a_full_table(monkeypatch):
+    monkeypatch.setattr(bpe, "WORDS_KEPT", 20)
+    monkeypatch.setattr(bpe, "CHARS_AT_ONCE", 300)
+    texts = [prose(n, 30) + f" Own{n}, {'<|endoftext|>' * (n % 2)}." for n in range(40)]
+    table = bpe.WordTable(bpe.read_vocabulary())
+    expected = table.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in table.encode(pa.array(texts))] == [e.ids for e in expected]
+    assert len(table.words) < 150
