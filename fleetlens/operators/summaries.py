@@ -34,11 +34,12 @@ def band_counts(
     value: str,
     upper_bounds: Sequence[int],
     prefix: str = "band_",
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per key with rows: ``keys, band_1 .. band_n`` (bands as in
-    ``band_conditions``)."""
+    ``band_conditions``). Each row counts once, or as often as ``weight`` says."""
     counts = [
-        F.count_if(cond).alias(f"{prefix}{i}")
+        (F.count_if(cond) if weight is None else F.sum(F.when(cond, F.col(weight)).otherwise(0))).alias(f"{prefix}{i}")
         for i, cond in enumerate(band_conditions(value, upper_bounds), start=1)
     ]
     return df.groupBy(*keys).agg(*counts)

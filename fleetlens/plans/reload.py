@@ -1,12 +1,12 @@
-"""The hourly reload: consolidate the newest export, refresh the holiday
-calendar, run the nine reports and publish them.
-
-Export files are recorded by name once their lines are stored, so each is
-appended once, however late it comes, and the reports cover all of them. Each
-further step replaces one published table and then leaves a marker; a reload
-that was stopped resumes after the last marker. Written tables also cut the
-lineage between steps, so a lost executor recomputes at most the step it was
-running.
+"""The hourly reload: store the newest export, refresh the holiday calendar,
+run the nine reports and publish them.
+
+The reports cover every export stored so far. Those on timeliness and the
+totals come from the store's counts; the others read the records. Each step
+publishes one table and then leaves a marker, so a reload that was stopped
+resumes after the last marker, and until a table's new version is complete its
+readers see the old one. Written tables also cut the lineage between steps, so
+a lost executor recomputes at most the step it was running.
 """
 
 from __future__ import annotations
@@ -19,22 +19,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import CALENDAR, EXPORT_LINES, FACT_TABLES, Tables
-from fleetlens.plans import fleet, reminders, timeliness, trends
+from fleetlens.catalog import FACT_TABLES, HOLIDAY_FEED, ID_AREA, PLATE_PROVINCE, REMINDER, Tables, file_versions
+from fleetlens.operators.workdays import WorkCalendar
+from fleetlens.plans import fleet, reminders, trends
 from fleetlens.plans.calendar import rebuilt_holidays
-from fleetlens.plans.exports import append_export, export_consolidate
+from fleetlens.plans.exports import export_consolidate
+from fleetlens.plans.store import ExportStore, store_of
 from fleetlens.session import state_root
 from fleetlens.sources import sinks
 
 AS_OF = dt.date(2027, 1, 8)
 DEPARTMENT = "D0100"
 
-# The nine published reports and the job that computes each.
+# The published reports: those made from the store's counts, by their source,
+# those made from the records, by their job, and the totals.
+COUNTED_REPORTS = {
+    "production_timeliness": "production",
+    "sale_timeliness": "sale",
+    "repair_timeliness": "repair",
+    "retirement_timeliness": "retirement",
+}
 REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "production_timeliness": timeliness.production_timeliness,
-    "sale_timeliness": timeliness.sale_timeliness,
-    "repair_timeliness": timeliness.repair_timeliness,
-    "retirement_timeliness": timeliness.retirement_timeliness,
     "production_sales_trend": trends.production_sales_trend,
     "overdue_vehicles": reminders.overdue_vehicles,
     "fleet_age_distribution": fleet.fleet_age_distribution,
@@ -48,28 +53,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _fingerprint(files: DataFrame) -> str:
-    """A name for a set of export files, whatever their order; empty for none."""
-    n, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("export_file"))).first()
-    return f"{n}-{digest & (2**64 - 1):016x}" if n else ""
-
-
-def append_new_files(spark: SparkSession, lines: DataFrame, fact_columns: dict[str, list[str]], root: str) -> DataFrame:
-    """Append the lines of every export file that was not appended before, and
-    return the names of all files appended so far. The names are written after
-    the lines, so a run stopped in between replaces its own batch."""
-    ledger = os.path.join(root, "files")
-    known = spark.createDataFrame([], "export_file string")
-    if _exists(spark, ledger):
-        known = spark.read.parquet(ledger).select("export_file")
-    new = lines.select("export_file").distinct().join(known, "export_file", "left_anti")
-    batch = _fingerprint(new)
-    if batch:
-        append_export(lines.join(new, "export_file", "left_semi"), fact_columns, root, batch)
-        sinks.append_batch(new, ledger, batch)
-    return spark.read.parquet(ledger).select("export_file") if _exists(spark, ledger) else known
-
-
 def hourly_reload(
     spark: SparkSession,
     folder: str,
@@ -79,14 +62,14 @@ def hourly_reload(
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Run the reload over the tables in ``folder`` and return one row per
-    published table: ``step, target, rows``.
+    published table: ``step, target, rows``. ``sinks.read_published`` reads a
+    target; the totals are a slice of their table.
 
     ``output`` is the reload's folder (by default one per input folder under
-    the shared state folder). It holds the appended lines of every export so
-    far and one current copy of each published table, always at the same
-    address. Progress is kept apart from them, by the set of files appended: a
-    rerun without new files resumes where it stopped, and new files start a new
-    run over everything stored."""
+    the shared state folder). It holds the store of all exports and the
+    published tables, always at the same address. Progress is kept by what the
+    reports are made from: a rerun over the same exports and tables resumes
+    where it stopped, and any change starts a new run over everything stored."""
     tables = Tables(spark, folder)
     base = output or os.path.join(
         state_root(spark), "reload", hashlib.sha1(folder.encode()).hexdigest()[:16]
@@ -94,11 +77,12 @@ def hourly_reload(
     run_ts = run_ts or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     done: list[tuple[str, str]] = []
 
-    # 1. Consolidate: append the files that are new to the fact tables.
-    appended = os.path.join(base, "appended")
-    fact_columns = {t: tables[t].columns for t in FACT_TABLES}
-    run = _fingerprint(append_new_files(spark, tables[EXPORT_LINES], fact_columns, appended))
-    progress = os.path.join(base, "progress", f"{as_of}-{run or 'none'}")
+    # 1. Consolidate: store the files that are new.
+    store = ExportStore(spark, tables, os.path.join(base, "store"))
+    store.add(tables.export_lines)
+    inputs = [file_versions(tables[name]) for name in (*FACT_TABLES, HOLIDAY_FEED, PLATE_PROVINCE, ID_AREA, REMINDER)]
+    run = hashlib.sha1(repr((store.batches(), inputs)).encode()).hexdigest()[:16]
+    progress = os.path.join(base, "progress", f"{as_of}-{run}")
 
     def step(name: str, target: str, write: Callable[[], None]) -> None:
         marker = os.path.join(progress, name.replace(" ", "-"))
@@ -107,8 +91,6 @@ def hourly_reload(
             spark.range(1).write.mode("overwrite").parquet(marker)
         done.append((name, target))
 
-    if run:
-        done.extend((f"append {table}", f"{appended}/{table}") for table in FACT_TABLES)
     counts_path = os.path.join(base, "export_counts")
     step("export counts", counts_path, lambda: sinks.replace_table(export_consolidate(spark, folder), counts_path))
 
@@ -117,28 +99,26 @@ def hourly_reload(
     step("holidays", holidays_path,
          lambda: sinks.replace_table(rebuilt_holidays(tables.holiday_feed), holidays_path))
 
-    # 3. The reports over the consolidated facts and the refreshed calendar.
-    refreshed = spark.read.parquet(holidays_path).select(
+    # 3. The reports over all stored records and the refreshed calendar.
+    refreshed = sinks.read_published(spark, holidays_path).select(
         "holiday", "type", F.lit(run_ts).cast("timestamp_ntz").alias("updated_at")
     )
-    overrides = {CALENDAR: refreshed}
-    for table in FACT_TABLES if run else ():
-        added = spark.read.schema(tables[table].schema).parquet(f"{appended}/{table}")
-        overrides[table] = tables[table].unionByName(added.select(*fact_columns[table]))
-    current = Tables(spark, folder, overrides)
+    current = store.with_exports(work_calendar=refreshed)
+    calendar = WorkCalendar.from_table(spark, refreshed)
+    jobs: dict[str, Callable[[], DataFrame]] = {
+        name: lambda source=source: store.timeliness(source, calendar) for name, source in COUNTED_REPORTS.items()
+    } | {name: lambda job=job: job(spark, folder, tables=current) for name, job in REPORTS.items()}
     reports = os.path.join(base, "reports")
-    for name, job in REPORTS.items():
+    for name, job in jobs.items():
         target = os.path.join(reports, name)
-        step(name, target, lambda job=job, target=target: sinks.publish_snapshot(
-            job(spark, folder, tables=current), target, run_ts, depart_id
-        ))
+        step(name, target, lambda job=job, target=target: sinks.publish_snapshot(job(), target, run_ts, depart_id))
     totals_root = os.path.join(reports, TOTALS)
     step(TOTALS, f"{totals_root}/type=2", lambda: sinks.replace_slice(
-        sinks.stamp(reminders.record_totals(spark, folder, tables=current), run_ts), totals_root, "type", 2
+        sinks.stamp(store.record_totals(), run_ts), totals_root, "type", 2
     ))
 
     counts = [
-        spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
+        sinks.read_published(spark, target).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("step"), F.lit(target).alias("target"), "rows"
         )
         for name, target in done
@@ -147,3 +127,11 @@ def hourly_reload(
     for frame in counts[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def export_store_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the newest export, publish all reports over the whole store, and
+    return how each fact table grew hour by hour."""
+    store = store_of(spark, folder)
+    hourly_reload(spark, folder, output=os.path.dirname(store.root))
+    return store.growth()

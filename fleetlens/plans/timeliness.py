@@ -52,12 +52,14 @@ BANDS = {
 
 
 def timeliness_report(
-    events: DataFrame, calendar: WorkCalendar, bounds: Sequence[int], keys: Sequence[str] = ("event_date",)
+    events: DataFrame, calendar: WorkCalendar, bounds: Sequence[int], keys: Sequence[str] = ("event_date",),
+    weight: str | None = None,
 ) -> DataFrame:
     """``keys, on_time, late, band_1 .. band_5`` over ``event_date,
-    report_date`` rows: the lag is the working days in [event, report)."""
+    report_date`` rows: the lag is the working days in [event, report). A row
+    stands for one record, or for as many as ``weight`` says."""
     lags = calendar.with_working_days(events, "event_date", "report_date", "lag")
-    banded = band_counts(lags, keys, "lag", bounds)
+    banded = band_counts(lags, keys, "lag", bounds, weight=weight)
     return on_time_split(banded, len(bounds) + 1, keys)
 
 

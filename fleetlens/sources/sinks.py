@@ -1,17 +1,19 @@
 """Writing results: snapshots, slices, idempotent appends and state tables.
 
-Every write is one Spark job with an overwrite of a folder it fully owns, so
-a retried task or a rerun of the same step never duplicates rows: the job
-commit makes the new files visible at once.
+A published table is a folder of versions. Each publication writes a new one,
+and Spark marks it as complete in the last moment of the job. Readers resolve
+the newest complete version, so they see the old table until the new one is
+whole, and keep it when a job fails on the way. Old versions stay until the
+folder's retention rule removes them.
 
 * ``publish_snapshot`` replaces a whole report table, stamping each row with
   a fresh id, one run time and the department id.
 * ``replace_slice`` replaces one value of a partition column and keeps the
-  others (static partition overwrite: an empty result clears its slice).
+  others (an empty result clears its slice).
+* ``read_published`` and ``read_slices`` read what these have written.
 * ``append_batch`` adds the rows of one batch under that batch's id, so that
   writing the same batch twice leaves one copy.
-* ``write_state``/``read_state`` keep versions of a keyed state table; a
-  merge reads the newest version before its own and writes a new one.
+* ``write_state``/``read_state`` keep numbered versions of a keyed state table.
 """
 
 from __future__ import annotations
@@ -37,12 +39,19 @@ def publish_snapshot(df: DataFrame, target: str, run_ts: dt.datetime, depart_id:
     """Replace the report table at ``target`` with ``df``, stamped. Adaptive
     execution sizes the output of a report that aggregates; a plain filter
     writes as many files as it scans, in as many tasks."""
-    stamp(df, run_ts, depart_id).write.mode("overwrite").parquet(target)
+    replace_table(stamp(df, run_ts, depart_id), target)
 
 
 def replace_table(df: DataFrame, target: str) -> None:
-    """Replace a table with ``df`` as it is, without stamps."""
-    df.write.mode("overwrite").parquet(target)
+    """Replace a table with ``df`` as it is, without stamps. A version that a
+    failed job left unfinished keeps its number and is never read."""
+    number = max(numbered_folders(df.sparkSession, target), default=0) + 1
+    df.write.parquet(f"{target.rstrip('/')}/version={number}")
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The table last published at ``target``."""
+    return spark.read.parquet(f"{target.rstrip('/')}/version={state_versions(spark, target)[-1]}")
 
 
 def replace_slice(df: DataFrame, root: str, column: str, value: object) -> None:
@@ -50,12 +59,20 @@ def replace_slice(df: DataFrame, root: str, column: str, value: object) -> None:
     ``root`` (laid out as ``root/column=value``) and keep all other values.
     An empty ``df`` leaves the slice empty rather than untouched."""
     payload = df.drop(column) if column in df.columns else df
-    payload.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={value}")
+    replace_table(payload, f"{root.rstrip('/')}/{column}={value}")
+
+
+def read_slices(spark: SparkSession, root: str) -> DataFrame:
+    """A table written by ``replace_slice``; the slice column comes back from
+    the folder names."""
+    slices = [status.getPath().toString() for status in _listed(spark, root) if "=" in status.getPath().getName()]
+    newest = [(path, state_versions(spark, path)) for path in slices]
+    paths = [f"{path}/version={versions[-1]}" for path, versions in newest if versions]
+    return spark.read.option("basePath", root).parquet(*paths).drop("version")
 
 
 def read_sliced(spark: SparkSession, root: str) -> DataFrame:
-    """Read a table written by ``replace_slice`` (the slice column comes back
-    from the folder names)."""
+    """All batches written by ``append_batch``, with their ids."""
     return spark.read.option("basePath", root).parquet(root)
 
 
@@ -75,22 +92,27 @@ def write_valid_and_rejects(screened: DataFrame, valid_target: str, rejects_targ
     screened.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(rejects_target)
 
 
-def state_versions(spark: SparkSession, root: str) -> list[int]:
-    """The committed versions of a state table (folders ``version=N`` with a
-    success marker written by the job commit)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+def _listed(spark: SparkSession, root: str) -> list:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    return list(fs.listStatus(path)) if fs.exists(path) else []
+
+
+def numbered_folders(spark: SparkSession, root: str, column: str = "version") -> dict[int, bool]:
+    """The numbers of the folders ``column=N`` under ``root``, and whether each
+    is complete: the job commit leaves a marker as its last step."""
+    found = {}
+    for status in _listed(spark, root):
+        name, _, number = status.getPath().getName().partition("=")
+        if name == column:
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found[int(number)] = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return found
+
+
+def state_versions(spark: SparkSession, root: str, column: str = "version") -> list[int]:
+    """The complete versions of a table, oldest first."""
+    return sorted(number for number, complete in numbered_folders(spark, root, column).items() if complete)
 
 
 def read_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:

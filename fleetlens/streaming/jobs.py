@@ -90,7 +90,7 @@ def stream_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         counts.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(base, "checkpoint")
     )
-    return _with_split(spark.read.parquet(published), ["source", "event_date"])
+    return _with_split(sinks.read_published(spark, published), ["source", "event_date"])
 
 
 def stream_overdue_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -180,7 +180,7 @@ def stream_record_totals(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         totals.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(base, "checkpoint")
     )
-    return sinks.read_sliced(spark, root).where(F.col("type") == 2).select(
+    return sinks.read_slices(spark, root).where(F.col("type") == 2).select(
         "production_total", "sale_total", F.col("type").cast("int").alias("type")
     )
 
@@ -229,7 +229,7 @@ def stream_pending_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS
     run_available(
         counts.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(base, "checkpoint")
     )
-    return spark.read.parquet(published)
+    return sinks.read_published(spark, published)
 
 
 # Late-data policy of the watermarked timeliness counts: a day's window

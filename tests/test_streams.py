@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import duck_over
 from fleetlens.catalog import CALENDAR, PRODUCTION, SALE
 from fleetlens.plans.reload import hourly_reload
+from fleetlens.sources import sinks
 from fleetlens.streaming import jobs
 
 FACT_SCHEMA = "vin string, produced_at string, sale_date string, report_status string, reported_at string"
@@ -133,11 +134,11 @@ def test_reload_resumes_without_redoing_steps(spark, tmp_path, small_folder):
         return stored + lines
 
     targets = {step: target for step, target, _ in first}
-    totals = spark.read.parquet(targets["record_totals"]).collect()
+    totals = sinks.read_published(spark, targets["record_totals"]).collect()
     assert [(r.production_total, r.sale_total) for r in totals] == [
         (expected(PRODUCTION, "veh_produce"), expected(SALE, "veh_sale"))
     ]
-    report = spark.read.parquet(targets["production_timeliness"])
+    report = sinks.read_published(spark, targets["production_timeliness"])
     assert report.columns[:2] == ["id", "create_time"] and report.columns[-1] == "depart_id"
     assert report.select("id").distinct().count() == report.count()
 
@@ -151,7 +152,7 @@ def test_reload_of_a_newer_export_recomputes(spark, tmp_path, small_folder):
     first = {step: target for step, target, _ in hourly_reload(spark, folder, output=output).collect()}
 
     def totals(targets):
-        return tuple(spark.read.parquet(targets["record_totals"]).select("production_total", "sale_total").first())
+        return tuple(sinks.read_published(spark, targets["record_totals"]).select("production_total", "sale_total").first())
 
     before = totals(first)
 
