@@ -28,12 +28,12 @@ from fleetlens.plans.reminders import (
     BACKLOG_BANDS,
     PRODUCTION_START,
     backlog_counts,
-    overdue,
     pending_candidates,
 )
 from fleetlens.plans.reminders import OVERDUE_VEHICLES_SQL, PENDING_BACKLOG_BY_ENTERPRISE_SQL, RECORD_TOTALS_SQL
 from fleetlens.plans.timeliness import BANDS, LAYOUTS, lags_sql
 from fleetlens.sources import sinks
+from fleetlens.sources.change_log import ChangeLog
 from fleetlens.sources.dumps import export_kind, export_source_db
 from fleetlens.sources.lookups import plate_region_lookup, reminder_days
 from fleetlens.streaming.streams import read_table_stream, run_available, stream_folder
@@ -95,23 +95,37 @@ def stream_timeliness(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_overdue_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One alert per pending production or sale row that is overdue at
-    ``as_of``, raised once as its file lands (``vin, data_type,
-    start_date``)."""
-    base = stream_folder(spark, "overdue_alerts", f"{folder}|{as_of}")
-    tables = Tables(spark, folder)
-    calendar = WorkCalendar.from_table(spark, tables.calendar)
-    threshold = reminder_days(tables.reminder)
-    candidates = pending_candidates(
-        read_table_stream(spark, folder, PRODUCTION), read_table_stream(spark, folder, SALE)
-    )
-    alerts = overdue(candidates, calendar, as_of, threshold).select("vin", "data_type", "start_date")
-    raised = os.path.join(base, "alerts")
+    ``as_of`` (``vin, data_type, start_date``).
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, raised, batch_id)
+    Pending rows are kept as they land. A run raises an alert for the new ones
+    that are overdue, and for the older ones that have become overdue since the
+    last run, so a row is alerted on its day whether or not anything lands then,
+    and only once. What is overdue are the rows that started before one cut-off
+    date, so a run reads the pending rows between two dates and joins nothing."""
+    base = stream_folder(spark, "overdue_alerts", folder)
+    pending, raised, runs = (os.path.join(base, name) for name in ("pending", "alerts", "runs"))
+    candidates = pending_candidates(read_table_stream(spark, folder, PRODUCTION), read_table_stream(spark, folder, SALE))
 
-    run_available(alerts.writeStream.foreachBatch(append), os.path.join(base, "checkpoint"))
-    return _read_batches(spark, raised, alerts.schema).select("vin", "data_type", "start_date")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, pending, batch_id)
+
+    run_available(candidates.writeStream.foreachBatch(keep), os.path.join(base, "checkpoint"))
+
+    tables = Tables(spark, folder)
+    cutoff = WorkCalendar.from_table(spark, tables.calendar).overdue_cutoff(as_of, reminder_days(tables.reminder))
+    past = sinks.state_versions(spark, runs)
+    seen, alerted = sinks.read_state(spark, runs).first() if past else (-1, dt.date.min)
+    batches = sinks.state_versions(spark, pending, "batch")
+    if batches and (batches[-1] > seen or cutoff > alerted):
+        rows = sinks.read_sliced(spark, pending)
+        fresh = (F.col("batch") > seen) & (F.col("start_date") < F.greatest(F.lit(cutoff), F.lit(alerted)))
+        due = (F.col("batch") <= seen) & (F.col("start_date") >= F.lit(alerted)) & (F.col("start_date") < F.lit(cutoff))
+        run = len(past) + 1
+        sinks.append_batch(rows.where(fresh | due).select("vin", "data_type", "start_date"), raised, run, batch_col="run")
+        # Until this is written, the run counts as not done and writes the same alerts again.
+        sinks.write_state(spark.createDataFrame([(batches[-1], max(cutoff, alerted))], "seen long, alerted date"), runs, run)
+    alerts = _read_batches(spark, raised, candidates.schema)
+    return alerts.where(F.col("start_date") < F.lit(cutoff)).select("vin", "data_type", "start_date")
 
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -187,8 +201,8 @@ def stream_record_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per plate province, updated as (possibly late) sale files
-    land. Each batch writes only the days it changed; the current count of a
-    day is its row from the latest batch."""
+    land. Each batch writes only the days it changed, to a log that is folded
+    into snapshots; the current count of a day is its latest one."""
     base = stream_folder(spark, "daily_sales", folder)
     tables = Tables(spark, folder)
     sales = read_table_stream(spark, folder, SALE).select(
@@ -196,16 +210,23 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("sale_date").isNotNull())
     located = with_plate_region(sales, plate_region_lookup(tables.plate_province))
     daily = located.groupBy("sale_date", "province").agg(F.count(F.lit(1)).alias("n"))
-    changes = os.path.join(base, "changes")
+    log = ChangeLog(spark, os.path.join(base, "daily"), latest_counts)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, changes, batch_id)
+        log.append(batch.withColumn("changed_in", F.lit(batch_id).cast("long")), batch_id)
 
     run_available(
         daily.writeStream.outputMode("update").foreachBatch(record), os.path.join(base, "checkpoint")
     )
-    log = sinks.read_sliced(spark, changes)
-    return log.groupBy("sale_date", "province").agg(F.max_by("n", "batch").alias("n"))
+    current = log.read()
+    return spark.createDataFrame([], daily.schema) if current is None else current.drop("changed_in")
+
+
+def latest_counts(changes: DataFrame) -> DataFrame:
+    """The latest count of each day and province."""
+    return changes.groupBy("sale_date", "province").agg(
+        F.max_by("n", "changed_in").alias("n"), F.max("changed_in").alias("changed_in")
+    )
 
 
 def stream_pending_backlog(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -15,6 +15,7 @@ from conftest import duck_over
 from fleetlens.catalog import CALENDAR, PRODUCTION, SALE
 from fleetlens.plans.reload import hourly_reload
 from fleetlens.sources import sinks
+from fleetlens.sources.change_log import ChangeLog
 from fleetlens.streaming import jobs
 
 FACT_SCHEMA = "vin string, produced_at string, sale_date string, report_status string, reported_at string"
@@ -204,3 +205,45 @@ def test_daily_sales_update_a_day_when_late_sales_land(spark, tmp_path, small_fo
     ).coalesce(1).write.mode("append").parquet(sale_path)
     second = {(r.sale_date.isoformat(), r.n) for r in jobs.stream_daily_sales(spark, folder).collect()}
     assert second == {("2024-03-01", 3), ("2024-03-02", 1)}
+
+
+def test_a_record_is_alerted_once_on_the_day_it_becomes_overdue(spark, tmp_path, small_folder):
+    folder = str(tmp_path)
+    _copy_calendar(spark, small_folder, folder)
+    spark.createDataFrame([(1, 5, dt.datetime(2024, 1, 1))], "id long, reminder_time int, updated_at timestamp").write.parquet(os.path.join(folder, "reminder_config.parquet"))
+    schema = "vin string, produced_at string, created_at string, report_status string"
+
+    def land(table, *rows):
+        spark.createDataFrame([(vin, f"{day} 10:00:00", f"{day} 10:00:00", "0") for vin, day in rows], schema).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
+
+    def alerts(day):
+        return sorted(r.vin for r in jobs.stream_overdue_alerts(spark, folder, dt.date(2024, 3, day)).collect())
+
+    def raised():
+        base = jobs.stream_folder(spark, "overdue_alerts", folder)
+        return sorted((r.run, r.vin) for r in spark.read.parquet(os.path.join(base, "alerts")).collect())
+
+    # Working days only: Monday 4 March is overdue after more than five of them, on Tuesday 12 March.
+    land(PRODUCTION, ("P1", "2024-03-04"), ("P2", "2024-03-05"), ("P2", "2024-03-05"))
+    land(SALE, ("S1", "2024-03-01"))
+    assert alerts(11) == ["S1"]
+    assert alerts(12) == ["P1", "S1"]  # nothing landed since
+    land(SALE, ("S2", "2024-02-01"), ("S3", "2024-03-12"))
+    assert alerts(12) == ["P1", "S1", "S2"] == alerts(12)
+    assert alerts(13) == ["P1", "P2", "P2", "S1", "S2"]
+    assert alerts(12) == ["P1", "S1", "S2"]  # an earlier day shows what was due then
+    assert raised() == [(1, "S1"), (2, "P1"), (3, "S2"), (4, "P2"), (4, "P2")]
+
+
+def test_a_change_log_is_folded_into_snapshots(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), jobs.latest_counts, batches=3)
+    assert log.read() is None
+    expected = {}
+    for batch in range(11):
+        days = {dt.date(2024, 1, 1 + batch): batch, dt.date(2024, 2, 1): 10 * batch}
+        expected |= days
+        changes = spark.createDataFrame([(day, None, n, batch) for day, n in days.items()], "sale_date date, province string, n long, changed_in long")
+        for _ in range(2):  # a batch may be written again
+            log.append(changes, batch)
+        assert {r.sale_date: r.n for r in log.read().collect()} == expected
+        assert len(log._parts()[1]) <= 3
