@@ -26,10 +26,22 @@ from fleetlens.operators.screening import (
     tagged_union,
 )
 from fleetlens.plans.timeliness import _EVENT_SQL
+from fleetlens.sources import sinks
 
 AS_OF = dt.date(2027, 1, 8)
 
 
+def write_screened(spark: SparkSession, folder: str, output: str) -> dict[str, str]:
+    """Screen the sale and production records and publish the valid rows and the
+    rejected ones, each with the rules it fails, as tables of their own under
+    ``output``. Returns the tables' addresses by name."""
+    tables, found = Tables(spark, folder), {}
+    for name, screened in (("sale", screen_sales(tables.sale)), ("production", screen_production(tables.production))):
+        found |= {f"{name}_{part}": f"{output.rstrip('/')}/{name}_{part}" for part in ("valid", "rejects")}
+        sinks.write_valid_and_rejects(screened, found[f"{name}_valid"], found[f"{name}_rejects"])
+    return found
+
+
 def sale_screening(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale row with typed dates, the rules it fails and a valid flag."""
     return screen_sales(Tables(spark, folder).sale)
@@ -70,14 +82,19 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _repeats(df: DataFrame, table_name: str) -> DataFrame:
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return copies.agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    ).select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        "distinct_rows",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+    """Rows and distinct rows of a table. Only a hash of each row is shuffled;
+    whole rows are compared where a hash occurs more than once."""
+    hashed = df.withColumns({"_a": F.xxhash64(*df.columns), "_b": F.xxhash64(F.lit(table_name), *df.columns)})
+    sized = hashed.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    shared = checked_broadcast(sized.where("_n > 1").select("_a", "_b"))
+    compared = hashed.join(shared, ["_a", "_b"], "left_semi").select(*df.columns).distinct()
+    single = F.when(F.col("_n") == 1, 1).otherwise(0)
+    parts = sized.agg(F.sum("_n").alias("rows"), F.sum(single).alias("different")).unionByName(
+        compared.agg(F.lit(0).cast("long").alias("rows"), F.count(F.lit(1)).alias("different"))
+    )
+    rows, different = (F.coalesce(F.sum(c), F.lit(0)).cast("long") for c in ("rows", "different"))
+    return parts.agg(
+        F.lit(table_name).alias("table_name"), rows.alias("rows"), different.alias("distinct_rows"), (rows - different).alias("repeated_rows")
     )
 
 

@@ -9,14 +9,18 @@ current row per vehicle (or per vehicle and sale date).
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import Tables
+from fleetlens.catalog import PRODUCTION, SALE, Tables, file_versions
 from fleetlens.functions import duckdb_rules as q
 from fleetlens.functions import rules
+from fleetlens.plans.store import store_of
+from fleetlens.session import state_root
 from fleetlens.sources.dumps import (
     EXPORT_KINDS,
     PRODUCTION_FIELDS,
@@ -31,7 +35,7 @@ from fleetlens.sources.dumps import (
     parse_lines,
     split_fields,
 )
-from fleetlens.sources.sinks import append_batch
+from fleetlens.sources.state import BucketedState
 
 # Lines whose event is more than this many days before the export day are
 # late.
@@ -61,9 +65,11 @@ def line_counts(export_lines: DataFrame) -> DataFrame:
 
 
 def export_consolidate(spark: SparkSession, folder: str) -> DataFrame:
-    """Line counts per kind and source database of the export. Appending the
-    lines to the fact tables is ``append_export``."""
-    return line_counts(Tables(spark, folder).export_lines)
+    """Add the lines of every new export file to the store of their fact tables,
+    and count the export's lines per kind and source database."""
+    store = store_of(spark, folder)
+    store.add(store.tables.export_lines)
+    return line_counts(store.tables.export_lines)
 
 
 def parsed_export(export_lines: DataFrame, kind: str, table_columns: Sequence[str]) -> DataFrame:
@@ -72,18 +78,6 @@ def parsed_export(export_lines: DataFrame, kind: str, table_columns: Sequence[st
     return as_fact_rows(parse_lines(lines_of_kind(export_lines, kind), layout), table_columns)
 
 
-def append_export(
-    export_lines: DataFrame, fact_columns: dict[str, Sequence[str]], target_root: str, export_id: str
-) -> None:
-    """Append every export line, short, long, empty or repeated, to the fact
-    table of its kind under ``target_root/<table>/export=<export_id>``.
-    Rewriting the same export replaces that folder, so it is never appended
-    twice."""
-    for kind, (table, _) in EXPORT_KINDS.items():
-        rows = parsed_export(export_lines, kind, fact_columns[table])
-        append_batch(rows, f"{target_root}/{table}", export_id, batch_col="export")
-
-
 def export_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with a valid event date per kind and source database, and those
     whose event is more than 30 days before the export day."""
@@ -133,53 +127,48 @@ def newest_version(candidates: DataFrame, keys: Sequence[str], layout: Sequence[
     return picked.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in out if c not in keys])
 
 
-def _candidates(table: DataFrame, export_lines: DataFrame, kind: str, layout: Sequence[str]) -> DataFrame:
-    exported = parse_lines(lines_of_kind(export_lines, kind), layout)
-    union = table.select(*layout).unionByName(exported)
-    return union.withColumn("vin_key", rules.vin_key("vin")).where(F.col("vin_key").isNotNull())
-
-
-PRODUCTION_STATE_COLUMNS = ("vin_key", "updated_at", "report_status", "reported_at", "produced_at", "enterprise_code")
-SALE_STATE_COLUMNS = ("vin_key", "sale_date", "updated_at", "report_status", "reported_at", "owner_id", "plate")
+def merged_state(
+    spark: SparkSession, folder: str, table: str, kind: str, keys: Sequence[str], root: str | None = None
+) -> DataFrame:
+    """The current state of a fact table, one full row per key, after merging
+    the newest export into it.
+
+    The state is kept under ``root``, by default in the shared state folder. It
+    starts from the fact table, once for each version of that table's files;
+    from then on only exports are merged, and one that is merged again changes
+    nothing."""
+    tables, (_, layout) = Tables(spark, folder), EXPORT_KINDS[kind]
+    start = hashlib.sha1(repr(file_versions(tables[table])).encode()).hexdigest()[:16]
+    full = list(dict.fromkeys([*keys, *layout]))
+    state = BucketedState(
+        spark, os.path.join(root or os.path.join(state_root(spark), "current-state", table), start), keys,
+        lambda rows: newest_version(rows, keys, layout, full),
+    )
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("vin_key", rules.vin_key("vin")).where(F.col("vin_key").isNotNull()).select(*full)
 
-def production_state(production: DataFrame, export_lines: DataFrame) -> DataFrame:
-    candidates = _candidates(production, export_lines, "veh_produce", PRODUCTION_FIELDS)
-    return newest_version(candidates, ["vin_key"], PRODUCTION_FIELDS, PRODUCTION_STATE_COLUMNS)
+    if not state.versions():
+        state.merge(keyed(tables[table].select(*layout)))
+    state.merge(keyed(parse_lines(lines_of_kind(tables.export_lines, kind), layout)))
+    current = state.read()
+    return keyed(tables[table].select(*layout)) if current is None else current
 
 
-def sale_state(sale: DataFrame, export_lines: DataFrame) -> DataFrame:
-    candidates = _candidates(sale, export_lines, "veh_sale", SALE_FIELDS)
-    return newest_version(candidates, ["vin_key", "sale_date"], SALE_FIELDS, SALE_STATE_COLUMNS)
+PRODUCTION_STATE_COLUMNS = ("vin_key", "updated_at", "report_status", "reported_at", "produced_at", "enterprise_code")
+SALE_STATE_COLUMNS = ("vin_key", "sale_date", "updated_at", "report_status", "reported_at", "owner_id", "plate")
 
 
 def production_state_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Current production state, one row per vehicle, from the production
-    records and the export's production lines."""
-    tables = Tables(spark, folder)
-    return production_state(tables.production, tables.export_lines)
+    """Merge the newest export into the production state and return it: one row
+    per vehicle."""
+    return merged_state(spark, folder, PRODUCTION, "veh_produce", ["vin_key"]).select(*PRODUCTION_STATE_COLUMNS)
 
 
 def sale_state_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sale state, one row per vehicle and sale date."""
-    tables = Tables(spark, folder)
-    return sale_state(tables.sale, tables.export_lines)
-
-
-def merge_into_state(
-    previous: DataFrame | None,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    layout: Sequence[str],
-    out: Sequence[str],
-) -> DataFrame:
-    """Upsert ``incoming`` candidates (raw rows with ``vin_key``) into a
-    state table of full rows: new keys are inserted, older versions
-    replaced. Keeps every layout field so that the next merge can compare
-    whole rows again."""
-    full = list(dict.fromkeys([*keys, *layout]))
-    union = incoming.select(*full) if previous is None else previous.select(*full).unionByName(incoming.select(*full))
-    return newest_version(union, keys, layout, full)
+    """Merge the newest export into the sale state and return it: one row per
+    vehicle and sale date."""
+    return merged_state(spark, folder, SALE, "veh_sale", ["vin_key", "sale_date"]).select(*SALE_STATE_COLUMNS)
 
 
 # -- the same results in DuckDB SQL, as an independent check ----------------

@@ -10,6 +10,7 @@ they are broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,10 +140,11 @@ def vehicle_model_lookup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_models(model: DataFrame) -> DataFrame:
-    """One catalogue row per model key: the highest version, then the latest
-    update, then the greatest id. Adds ``versions``, the key's row count."""
-    order = F.struct("version", "updated_at", "id")
+def latest_models(model: DataFrame, ties: Sequence[str] = ("updated_at", "id")) -> DataFrame:
+    """One catalogue row per model key: the highest version, then the greatest
+    ``ties``, by default the latest update and then the greatest id. Adds
+    ``versions``, the key's row count."""
+    order = F.struct("version", *ties)
     latest = F.max_by(F.struct("id", "version", "category", "model_attr"), order)
     return (
         model.groupBy("model_key")

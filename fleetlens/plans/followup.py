@@ -150,7 +150,7 @@ def battery_survival_table(spark: SparkSession, folder: str, as_of: dt.date = AS
     served = starts.join(ends, "vin_key", "left").groupBy("vin_key", "start").agg(
         F.min(F.when(F.col("d") >= F.col("start"), F.col("d"))).alias("end")
     )
-    categories = checked_broadcast(latest_models(tables.model).select("model_key", "category"))
+    categories = checked_broadcast(latest_models(tables.model, ties=["id"]).select("model_key", "category"))
     aged = served.join(models, "vin_key", "left").join(categories, "model_key", "left").select(
         "category", (completed_years("start", day) - 1).alias("seen"), completed_years("start", "end").alias("ended")
     )

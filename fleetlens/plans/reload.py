@@ -19,11 +19,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import FACT_TABLES, HOLIDAY_FEED, ID_AREA, PLATE_PROVINCE, REMINDER, Tables, file_versions
+from fleetlens.catalog import (
+    FACT_TABLES,
+    HOLIDAY_FEED,
+    ID_AREA,
+    MODEL,
+    PLATE_PROVINCE,
+    REGISTRY,
+    REMINDER,
+    Tables,
+    file_versions,
+)
 from fleetlens.operators.workdays import WorkCalendar
 from fleetlens.plans import fleet, reminders, trends
 from fleetlens.plans.calendar import rebuilt_holidays
-from fleetlens.plans.exports import export_consolidate
+from fleetlens.plans.exports import line_counts
 from fleetlens.plans.store import ExportStore, store_of
 from fleetlens.session import state_root
 from fleetlens.sources import sinks
@@ -80,7 +90,8 @@ def hourly_reload(
     # 1. Consolidate: store the files that are new.
     store = ExportStore(spark, tables, os.path.join(base, "store"))
     store.add(tables.export_lines)
-    inputs = [file_versions(tables[name]) for name in (*FACT_TABLES, HOLIDAY_FEED, PLATE_PROVINCE, ID_AREA, REMINDER)]
+    read = (*FACT_TABLES, HOLIDAY_FEED, PLATE_PROVINCE, ID_AREA, REMINDER, REGISTRY, MODEL)
+    inputs = [file_versions(tables[name]) for name in read]
     run = hashlib.sha1(repr((store.batches(), inputs)).encode()).hexdigest()[:16]
     progress = os.path.join(base, "progress", f"{as_of}-{run}")
 
@@ -92,13 +103,16 @@ def hourly_reload(
         done.append((name, target))
 
     counts_path = os.path.join(base, "export_counts")
-    step("export counts", counts_path, lambda: sinks.replace_table(export_consolidate(spark, folder), counts_path))
+    step("export counts", counts_path, lambda: sinks.replace_table(line_counts(tables.export_lines), counts_path))
 
     # 2. Refresh the holiday calendar from the feed (replaced whole, no stamps).
     holidays_path = os.path.join(base, "holidays")
     step("holidays", holidays_path,
          lambda: sinks.replace_table(rebuilt_holidays(tables.holiday_feed), holidays_path))
 
+    listing = os.path.join(base, "vehicle_models")
+    step("vehicle models", listing, lambda: sinks.replace_table(fleet.vehicle_model_lookup(spark, folder), listing))
+
     # 3. The reports over all stored records and the refreshed calendar.
     refreshed = sinks.read_published(spark, holidays_path).select(
         "holiday", "type", F.lit(run_ts).cast("timestamp_ntz").alias("updated_at")

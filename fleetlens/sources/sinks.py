@@ -86,10 +86,8 @@ def write_valid_and_rejects(screened: DataFrame, valid_target: str, rejects_targ
     """Write screened rows in two tables: valid rows with typed columns, and
     rejects with their reasons. The screening is cached for the two writes
     only when its result is reused, so each write is a single scan."""
-    screened.where(F.col("valid")).drop("reasons", "valid").write.mode("overwrite").parquet(
-        valid_target
-    )
-    screened.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(rejects_target)
+    replace_table(screened.where(F.col("valid")).drop("reasons", "valid"), valid_target)
+    replace_table(screened.where(~F.col("valid")).drop("valid"), rejects_target)
 
 
 def _listed(spark: SparkSession, root: str) -> list:

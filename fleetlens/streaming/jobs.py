@@ -114,7 +114,7 @@ def stream_overdue_alerts(spark: SparkSession, folder: str, as_of: dt.date = AS_
     tables = Tables(spark, folder)
     cutoff = WorkCalendar.from_table(spark, tables.calendar).overdue_cutoff(as_of, reminder_days(tables.reminder))
     past = sinks.state_versions(spark, runs)
-    seen, alerted = sinks.read_state(spark, runs).first() if past else (-1, dt.date.min)
+    seen, alerted = sinks.read_state(spark, runs).first() if past else (-1, cutoff)
     batches = sinks.state_versions(spark, pending, "batch")
     if batches and (batches[-1] > seen or cutoff > alerted):
         rows = sinks.read_sliced(spark, pending)

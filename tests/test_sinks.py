@@ -74,8 +74,8 @@ def test_valid_and_rejects(spark):
         [(1, [], True), (2, ["plate"], False)], "n int, reasons array<string>, valid boolean"
     )
     sinks.write_valid_and_rejects(screened, f"{base}/valid", f"{base}/rejects")
-    assert spark.read.parquet(f"{base}/valid").columns == ["n"]
-    rejects = spark.read.parquet(f"{base}/rejects").collect()
+    assert sinks.read_published(spark, f"{base}/valid").columns == ["n"]
+    rejects = sinks.read_published(spark, f"{base}/rejects").collect()
     assert [(r["n"], r["reasons"]) for r in rejects] == [(2, ["plate"])]
 
 
