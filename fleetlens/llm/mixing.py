@@ -4,7 +4,9 @@ The words of every source are added up, and each source gets a target size
 from its weight. The ratio of target to size is the source's repetition rate:
 each of its documents is taken ``floor(rate)`` times, and once more with the
 rate's fraction as probability. That last draw is a hash of the document, so a
-rerun takes the same documents and no state is shared between tasks.
+rerun takes the same documents and no state is shared between tasks. A few large
+documents can put one draw far off, so each source uses the seed, out of some
+dozens, whose draw comes nearest to its target.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from fleetlens.operators.broadcast import checked_broadcast
 
 MAX_REPEATS = 3.0
 SEED = 20_260
+SEEDS = 64  # tried for each source
 
 
 def word_count(text: Column) -> Column:
@@ -47,13 +50,33 @@ def source_targets(sources: DataFrame, max_repeats: float = MAX_REPEATS) -> Data
     return ranked.withColumn("target", F.coalesce(F.least("_limit", level * F.col("weight")), F.col("_limit"))).drop("_limit", "_share", "_place")
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, id_col: str, source_col: str, size_col: str, copies_col: str, seed: int = SEED) -> DataFrame:
-    """Add ``source_size``, ``target`` and the number of copies to take of each document."""
-    sizes = checked_broadcast(targets.select(F.col("source").alias("_mix_source"), "source_size", "target"))
+def _copies(seed: Column, id_col: str, source_col: str, size_col: str) -> Column:
+    """How often a document is taken, by its source's ``source_size`` and ``target``."""
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, source_col, size_col), 11) * F.lit(2.0**-53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return docs.join(sizes, docs[source_col].eqNullSafe(sizes["_mix_source"])).withColumn(copies_col, copies).drop("_mix_source")
+    draw = F.shiftrightunsigned(F.xxhash64(seed, id_col, source_col, size_col), 11) * F.lit(2.0**-53)
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def _with_source(docs: DataFrame, sources: DataFrame, source_col: str) -> DataFrame:
+    named = checked_broadcast(sources.withColumnRenamed("source", "_mix_source"))
+    return docs.join(named, docs[source_col].eqNullSafe(named["_mix_source"])).drop("_mix_source")
+
+
+def with_seeds(targets: DataFrame, docs: DataFrame, id_col: str, source_col: str, size_col: str, seeds: int = SEEDS) -> DataFrame:
+    """``source, source_size, target`` and the ``seed`` whose draw takes nearest
+    to the target. Documents are reduced to one sum for each source and seed."""
+    tried = _with_source(docs.select(id_col, source_col, size_col), targets.select("source", "source_size", "target"), source_col)
+    tried = tried.withColumn("_seed", F.explode(F.sequence(F.lit(SEED), F.lit(SEED + seeds - 1))))
+    taken = F.sum(F.col(size_col) * _copies(F.col("_seed"), id_col, source_col, size_col))
+    sums = tried.groupBy(F.col(source_col).alias("source"), "source_size", "target", "_seed").agg(taken.alias("_taken"))
+    nearest = F.min_by("_seed", F.struct(F.abs(F.col("_taken") - F.col("target")), "_seed"))
+    return stored(sums.groupBy("source", "source_size", "target").agg(nearest.alias("seed")), "source-seeds")
+
+
+def with_copies(docs: DataFrame, targets: DataFrame, id_col: str, source_col: str, size_col: str, copies_col: str) -> DataFrame:
+    """Add ``source_size``, ``target`` and the number of copies to take of each document."""
+    placed = _with_source(docs, targets.select("source", "source_size", "target", F.col("seed").alias("_mix_seed")), source_col)
+    return placed.withColumn(copies_col, _copies(F.col("_mix_seed"), id_col, source_col, size_col)).drop("_mix_seed")
 
 
 def rotating_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -78,13 +101,14 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, id_col: str
     drawn alike. An empty table gives an empty mix."""
     size, copies = free_name(docs, "mix_size"), free_name(docs, "mix_copies")
     sized = docs.withColumn(size, word_count(F.col(text_col)))
-    sources = _sizes_by_source(sized, source_col, size)
+    known = stored(sized.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col(size).alias("_size")), "document-sizes")
+    sources = _sizes_by_source(known, "_source", "_size")
     if weights is None:
         weighted = rotating_weights(sources)
     else:
         named = weights.select(F.col("source").alias("_weighted"), "weight")
         weighted = sources.join(named, sources["source"].eqNullSafe(named["_weighted"])).drop("_weighted")
-    taken = with_copies(sized.select(F.struct(*[sized[c] for c in docs.columns]).alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col(size).alias("_size")), source_targets(weighted), "_id", "_source", "_size", copies)
+    taken = with_copies(sized.select(F.struct(*[sized[c] for c in docs.columns]).alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col(size).alias("_size")), with_seeds(source_targets(weighted), known, "_id", "_source", "_size"), "_id", "_source", "_size", copies)
     repeated = taken.select("_row", F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int"))))
     return repeated.select("_row.*")
 
@@ -94,6 +118,6 @@ def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
     target, and the words that the mix takes of it, copies counted."""
     docs = read_table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    targets = source_targets(rotating_weights(_sizes_by_source(sized, "source", "size")))
+    targets = with_seeds(source_targets(rotating_weights(_sizes_by_source(sized, "source", "size"))), sized, "doc_id", "source", "size")
     mixed = with_copies(sized, targets, "doc_id", "source", "size", "copies")
     return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

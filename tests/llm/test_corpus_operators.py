@@ -98,6 +98,16 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_every_source_comes_near_its_target(spark, medium_folder):
+    plan = mixing.mixing_plan(spark, medium_folder)
+    rows = plan.collect()
+    assert all(r.taken <= 3 * r.size for r in rows) and sum(r.size for r in rows) == pytest.approx(sum({r.source: r.target for r in rows}.values()))
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.1), source
+    assert sorted(map(str, rows)) == sorted(map(str, mixing.mixing_plan(spark, medium_folder).collect()))
+
+
 def test_repeated_bytes_equal_brute_force(docs, empty):
     found = {(r.doc_id, len(r.kept)): r for r in repeats.remove_repeats(docs, block_bytes=1_500).collect()}
     seen: dict[bytes, int] = {}
