@@ -3,6 +3,10 @@
 Each stage takes all documents that the stage before it kept. Its result is
 written to the shared folder and read again, so a stage never repeats the work
 of an earlier one, whatever executors are lost.
+
+Every stage takes nulls in any column, empty tables and columns of any other
+name, which it passes on. Repeated rows stay repeated until near duplicates are
+removed, where one row of each group stays.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
 from fleetlens.llm import boilerplate, bpe, language, mixing, simhash
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import free_name, stored
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +27,9 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sources share. A document that
     consists of such lines alone is dropped; ``n_chars`` follows the text."""
-    cut = boilerplate.remove_boilerplate(docs, removed_col="removed_lines")
-    left = cut.where((F.col("removed_lines") == 0) | (F.length(F.trim(F.regexp_replace("text", r"\s+", " "))) > 0))
+    removed = free_name(docs, "removed_lines")
+    cut = boilerplate.remove_boilerplate(docs, removed_col=removed)
+    left = cut.where((F.col(removed) == 0) | (F.length(F.trim(F.regexp_replace("text", r"\s+", " "))) > 0))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
