@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
-from fleetlens.llm.storage import free_name
+from fleetlens.llm.storage import free_name, give_back_memory
 
 VOCABULARY = "word_bpe_49k.json"
 # Text cut into words at a time; the arrays take some thirty times as much.
@@ -299,6 +299,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_c
     dealt = kept.withColumn(block, F.pmod(F.xxhash64(*hashed), F.lit(blocks))).groupBy(block)
 
     def distinct_words(rows: pa.Table) -> pa.Table:
+        give_back_memory()
         asked = _by_bucket(WordTable.of(vocabulary).distinct(rows.column(text_col)), buckets)
         # Distinct words have little in common that the shuffle's own compression could find.
         lists = [zlib.compress(" ".join(words).encode(), 1) for words in asked.values()]
@@ -313,6 +314,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, text_c
         return asked.select(["block", "bucket"]).append_column("ids", pa.array([i for i, _ in packed], pa.binary())).append_column("ends", pa.array([e for _, e in packed], pa.binary()))
 
     def join_by_position(rows: pa.Table, words: pa.Table) -> pa.Table:
+        give_back_memory()  # what the block before has used
         table = WordTable.of(vocabulary)
         asked, known = _by_bucket(table.distinct(rows.column(text_col)), buckets), {}
         for bucket, ids, ends in zip(*(words.column(name).to_pylist() for name in ("bucket", "ids", "ends")), strict=True):

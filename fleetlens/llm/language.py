@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
-from fleetlens.llm.storage import free_name, stored
+from fleetlens.llm.storage import free_name, give_back_memory, stored
 from fleetlens.operators.broadcast import checked_broadcast
 
 # Labelled documents of each language that the trigram model is fitted on, about.
@@ -88,6 +88,7 @@ def text_evidence(text: Column, model: dict[str, np.ndarray]) -> Column:
                     sums[n] += [table[grams].sum(dtype="f8") for table in tables]
             sums = (sums - sums.max(1, keepdims=True)) * TEXT_WEIGHT
             yield pd.Series(list(sums - np.log(np.exp(sums).sum(1, keepdims=True))))
+        give_back_memory()
 
     return score(text)
 

@@ -6,6 +6,9 @@ step sees the same rows and a lost executor recomputes nothing before it.
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlens.session import job_folder
@@ -25,3 +28,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+def give_back_memory() -> None:
+    """Return memory that is no longer used to the system. Python workers live
+    on between tasks, and what they hold is missing to the tasks beside them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
