@@ -162,6 +162,15 @@ def test_repeated_passages_are_removed(spark, docs, empty):
     assert sum(r.text.count(prose(1, 20)) for r in passages.remove_repeats(twice).collect()) == 1
 
 
+def test_common_and_rare_passages_are_found_alike(spark, monkeypatch):
+    rows = [(n, f"{prose(1, 20)}\n{prose(n // 2 + 10, 20)}", "a", "en") for n in range(40)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(passages, "MOST_COMMON", 10)  # the shared line alone is common
+    found = {(r.doc_id, r.start): r.first_doc for r in passages.repeated_units(table).collect()}
+    second = len(prose(1, 20)) + 1
+    assert found == {(n, 0): 0 for n in range(1, 40)} | {(n, second): n - 1 for n in range(1, 40, 2)}
+
+
 def test_boilerplate_lines_stay_in_their_first_document(spark, empty):
     rows = [(n, f"Own line {n}\nAll  rights reserved", f"site{n % 12}", "en") for n in range(24)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -264,6 +273,56 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[n].n_links == 0 and found[n].kept for n, *_ in odd)
 
 
+def brute_force_links(rows: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Links of each row and the smallest row that they reach."""
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = units @ units.T >= vectors.MIN_COSINE
+    reached = np.arange(len(rows))
+    for _ in rows:
+        reached = np.where(linked, reached[None, :], len(rows)).min(1)
+    return linked.sum(1) - 1, reached.tolist()
+
+
+@pytest.mark.parametrize("target", [0.97, 2.0])
+def test_vectors_of_a_large_label(spark, monkeypatch, target):
+    """Districts that are split, some again, one that cannot be, and, where no
+    recall is enough, the comparison of all."""
+    monkeypatch.setattr(vectors, "DISTRICT_ROWS", 60)
+    monkeypatch.setattr(vectors, "CENTRES", 40)
+    monkeypatch.setattr(vectors, "SLICE_ROWS", 100)
+    monkeypatch.setattr(vectors, "TARGET_RECALL", target)
+    pick = np.random.default_rng(6)
+    base = pick.normal(size=(300, 16))
+    alike = base[0] + pick.normal(size=(150, 16)) * 0.06  # one large group
+    rows = np.concatenate([base, base[100:160] + pick.normal(size=(60, 16)) * 0.04, alike])
+    table = spark.createDataFrame([(n, row.tolist(), 1) for n, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(table.repartition(4)).collect()}
+    links, reached = brute_force_links(rows)
+    right = np.mean([found[n].n_links == links[n] for n in range(len(rows))])
+    assert right == 1 if target > 1 else right >= 0.97
+    assert all(found[n].n_links <= links[n] for n in range(len(rows)))
+    assert np.mean([found[n].component_id == reached[n] for n in range(len(rows))]) >= (1 if target > 1 else 0.97)
+
+
+def test_audit_counts_vectors_not_links(spark):
+    """Twelve vectors alike, whose links are all found, do not hide six lost pairs."""
+    pick = np.random.default_rng(8)
+    base = pick.normal(size=(7, 16))
+    rows = np.concatenate([np.repeat(base[:1], 12, 0), base[1:], base[1:]]) + pick.normal(size=(24, 16)) * 0.01
+    table = spark.createDataFrame([(n, row.tolist(), 1) for n, row in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    units = vectors.distinct_vectors(table, "vec_id", "embedding", "label")
+    links = vectors.find_links(units, 0.98, None)
+    assert vectors.audit_recall(units, links, 0.98) == 1
+    assert vectors.audit_recall(units, links.where("links > 1"), 0.98) == pytest.approx(0.5)
+
+
+def test_vectors_without_rows_or_ids(spark):
+    schema = "vec_id long, embedding array<double>, label int, units string"
+    assert vectors.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+    found = vectors.near_duplicate_vectors(spark.createDataFrame([(None, [1.0, 0.0], 1, "a"), (3, [1.0, 0.0], 1, "a"), (3, [1.0, 0.01], 1, None)], schema)).collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(2, 3)] * 3
+
+
 def test_punctuation_behind_every_letter():
     """Some letters are normalised to a letter and a mark, which joins the punctuation."""
     from tokenizers import Tokenizer
