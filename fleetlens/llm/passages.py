@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import read_table
+from fleetlens.llm.storage import stored
 
 # Shorter passages recur in unrelated texts and are left alone.
 MIN_WORDS = 8
@@ -32,6 +33,10 @@ SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 # Units sent to Spark at a time.
 ROWS = 50_000
 DIGEST = ["unit_a", "unit_b"]
+# Units with more than this part of all repeats are common: fewer than so many.
+MOST_COMMON = 1_000
+# Groups that the copies of a common unit are dealt to.
+SHARES = 64
 
 
 def shortest_runs(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
@@ -91,9 +96,17 @@ def later_occurrences(units: DataFrame) -> DataFrame:
     Occurrences rank by document id, null last, then by text hash and offset.
     One that overlaps the first is none of its own."""
     rank = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_hash", "start", "stop")
-    first = units.groupBy(*DIGEST).agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    first = stored(units.groupBy(*DIGEST).agg(F.min(rank).alias("first"), F.count("*").alias("times")).where("times > 1"), "repeated-units")
+    # All copies of a common unit would meet in one task. They are dealt to
+    # shares, and each share gets the first occurrence for itself.
+    is_common = F.col("times") > (first.agg(F.sum("times")).first()[0] or 0) / MOST_COMMON
+    common = first.where(is_common).select(*DIGEST, F.lit(True).alias("common"))
+    share = F.when(F.col("common"), F.pmod(F.xxhash64("doc", "text_hash", "start"), F.lit(SHARES))).otherwise(F.lit(0).cast("long"))
+    shares = F.when(is_common, F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    dealt = units.join(F.broadcast(common), DIGEST, "left").withColumn("share", share).drop("common")
     same_text = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash"))
-    return units.join(first, DIGEST).where(~same_text | (F.col("start") >= F.col("first.stop")))
+    again = dealt.join(first.select(*DIGEST, "first", F.explode(shares).alias("share")), [*DIGEST, "share"]).drop("share")
+    return again.where(~same_text | (F.col("start") >= F.col("first.stop")))
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
