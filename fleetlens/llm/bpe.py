@@ -37,7 +37,7 @@ ROWS_AT_ONCE = 500
 # Text of a block; a longer document is a block of its own size.
 BLOCK_BYTES = 16 << 20
 # Distinct words after which a worker's table drops those that are not in use.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 1_000_000
 # An apostrophe is none of them: it can begin an ending such as 's.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
@@ -53,9 +53,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class WordTable:
     """Distinct words with their ids, filled as words appear.
 
-    A word that is not in the table is parted from the punctuation at its end,
-    and case is folded if the tokenizer folds it, so that ``Word,`` takes its ids
-    from ``word`` and ``,``."""
+    A word is parted from the punctuation at its end, and case is folded if the
+    tokenizer folds it, so that ``Word,`` takes its ids from ``word`` and ``,``.
+    A dictionary holds the words, so a look-up takes no longer as it grows."""
 
     _shared: dict[int, WordTable] = {}
 
@@ -69,9 +69,9 @@ class WordTable:
         self.folds_case = '"Lowercase"' in json.dumps(json.loads(vocabulary)["normalizer"])
         self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
-        self.words, self.ids, self.ends = pa.array([], pa.string()), np.zeros(0, "u4"), np.zeros(1, "i8")
         self.words_kept = WORDS_KEPT
         self.parted = {c: c.isalnum() for c in map(chr, range(128))}
+        self._fill({})
 
     @classmethod
     def of(cls, vocabulary: str) -> WordTable:
@@ -84,20 +84,24 @@ class WordTable:
     def with_words(self, ids: dict[str, bytes]) -> WordTable:
         """This table with the given words in place of its own."""
         other = copy.copy(self)
-        other._keep(np.zeros(0, "i8"))
-        other._add(ids)
+        other._fill(ids)
         other.words_kept = float("inf")
         return other
 
+    def _fill(self, ids: dict[str, bytes]) -> None:
+        self.words, self.ids, self.ends = {}, np.zeros(0, "u4"), np.zeros(1, "i8")
+        self._add(ids)
+
     def _add(self, ids: dict[str, bytes]) -> None:
-        self.words = pa.concat_arrays([self.words, pa.array(ids, pa.string())])
+        self.words.update(zip(ids, range(len(self.words), len(self.words) + len(ids)), strict=True))
         sizes = np.fromiter(map(len, ids.values()), "i8", len(ids)) // 4
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids.values()), "<u4")])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
-    def _keep(self, places: np.ndarray) -> None:
-        self.ids, self.ends = _gather(self.ids, self.ends, places)
-        self.words = self.words.take(pa.array(places))
+    def _keep(self, words: list[str]) -> None:
+        """Drop all words but these, which must be in the table."""
+        self.ids, self.ends = _gather(self.ids, self.ends, np.fromiter(map(self.words.get, words), "i8", len(words)))
+        self.words = dict(zip(words, range(len(words)), strict=True))
 
     def _is_parted(self, last: str) -> bool:
         """Whether the tokenizer cuts between this character and punctuation.
@@ -107,18 +111,29 @@ class WordTable:
             self.parted[last] = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[-1][0] == ","
         return self.parted[last]
 
-    def _stem_and_end(self, word: str) -> tuple[str, str]:
-        stem = word.rstrip(PUNCTUATION)
-        if len(stem) < len(word) and (not stem or not self._is_parted(stem[-1]) or any(token in word for token in self.special)):
-            return word, ""
-        return stem.lower() if self.folds_case and stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
+    def _stems_and_ends(self, words: pa.StringArray) -> pa.StringArray:
+        """Two strings for each word, which together are the word: its stem and
+        the punctuation at its end. Either can be empty."""
+        stems = pc.ascii_rtrim(words, PUNCTUATION)
+        last = pc.utf8_slice_codeunits(stems, -1)
+        joins = [c for c in last.unique().to_pylist() if c and not self._is_parted(c)]
+        whole = pc.is_in(last, value_set=pa.array(joins, pa.string()))
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(words, token))
+        # Both halves of a word lie side by side in its own bytes, so one more bound parts them.
+        bounds = np.frombuffer(words.buffers()[1], "<i4")[words.offset :][: len(words) + 1]
+        halves = np.empty(2 * len(words) + 1, "<i4")
+        halves[::2] = bounds
+        halves[1::2] = bounds[:-1] + pc.binary_length(pc.if_else(whole, words, stems)).to_numpy()
+        parted = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(halves), words.buffers()[2])
+        return pc.if_else(pc.ascii_is_alpha(parted), pc.ascii_lower(parted), parted) if self.folds_case else parted
 
     def distinct(self, texts: pa.ChunkedArray) -> set[str]:
         """The words that must be in the table to encode the texts."""
         found: set[str] = set()
         for part in _slices_of(texts):
             words = pc.ascii_split_whitespace(pa.array(part, pa.string())).flatten().unique()
-            found.update(w for pair in map(self._stem_and_end, words.to_pylist()) for w in pair)
+            found.update(_strings(self._stems_and_ends(words).unique()))
         return found - {""}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -135,27 +150,14 @@ class WordTable:
             found.update((word, array("I", e.ids).tobytes()) for word, e in zip(part, encoded, strict=True))
         return [found[word] for word in words]
 
-    def look_up(self, words: pa.Array) -> np.ndarray:
+    def look_up(self, words: list[str]) -> np.ndarray:
         """The place of each word in the table. What it lacks is encoded and added."""
-        found = pc.index_in(words, value_set=self.words)
-        if found.null_count:
+        new = [word for word in words if word not in self.words]
+        if new:
             if len(self.words) > self.words_kept:
-                self._keep(found.drop_null().unique().to_numpy())
-                found = pc.index_in(words, value_set=self.words)
-            missing, size = words.filter(found.is_null()), len(self.words)
-            unknown = missing.to_pylist()
-            parts = list(map(self._stem_and_end, unknown))
-            halves = pa.array(set().union(*parts) - {""}, pa.string())
-            places = pc.index_in(halves, value_set=self.words)
-            new = halves.filter(places.is_null()).to_pylist()
-            encoded = dict(zip(new, self.encode_words(new), strict=True))
-            known = halves.filter(places.is_valid()).to_pylist()
-            places = places.drop_null().to_numpy()
-            ids = encoded | {"": b""} | {word: self.ids[start:stop].tobytes() for word, start, stop in zip(known, self.ends[places].tolist(), self.ends[places + 1].tolist(), strict=True)}
-            self._add(encoded | {word: ids[stem] + ids[end] for word, (stem, end) in zip(unknown, parts, strict=True)})
-            added = pc.add(pc.index_in(missing, value_set=self.words.slice(size)), size)
-            found = pc.replace_with_mask(found, found.is_null(), added.cast(pa.int32()))
-        return found.to_numpy()
+                self._keep([word for word in words if word in self.words])
+            self._add(dict(zip(new, self.encode_words(new), strict=True)))
+        return np.fromiter(map(self.words.get, words), "i8", len(words))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for null."""
@@ -173,13 +175,20 @@ class WordTable:
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         distinct = words.flatten().dictionary_encode()
-        places = self.look_up(distinct.dictionary)
-        joined, ends = _gather(self.ids, self.ends, places[distinct.indices.to_numpy()])
+        halves = self._stems_and_ends(distinct.dictionary).dictionary_encode()
+        places = self.look_up(_strings(halves.dictionary))
+        joined, ends = _gather(self.ids, self.ends, places[halves.indices.to_numpy()])
+        joined, ends = _gather(joined, ends[::2], distinct.indices.to_numpy())
         bounds = ends[words.offsets.to_numpy()]
         for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
             yield joined[start:stop]
 
 
+def _strings(values: pa.StringArray) -> list[str]:
+    """As ``to_pylist``, in a tenth of the time."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _gather(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lists of values, stored end to end, at the given places, stored likewise."""
     starts, sizes = ends[places], np.diff(ends)[places]

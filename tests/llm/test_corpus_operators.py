@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -342,3 +343,18 @@ def test_words_in_use_stay_in_a_full_table(monkeypatch):
     expected = table.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in table.encode(pa.array(texts))] == [e.ids for e in expected]
     assert len(table.words) < 150
+
+
+def test_look_ups_take_no_longer_in_a_large_table():
+    table = bpe.WordTable(bpe.read_vocabulary())
+    expected = table.tokenizer.encode("Wind, wind. WIND! wind;", add_special_tokens=False).ids
+
+    def seconds(table):
+        start = time.process_time()
+        for _ in range(100):
+            assert next(table.encode(pa.array(["Wind, wind. WIND! wind;"]))).tolist() == expected
+        return time.process_time() - start
+
+    small = seconds(table)
+    assert len(table.words) == 5  # the word once, and four marks
+    assert seconds(table.with_words({f"w{n}": b"\0\0\0\0" for n in range(500_000)})) < 10 * small + 0.1
