@@ -113,16 +113,13 @@ def newest_version(candidates: DataFrame, keys: Sequence[str], layout: Sequence[
 
     A single ``max`` over a struct: it aggregates partially on the map side,
     so even a key holding a large share of the rows is reduced before the
-    shuffle, and no row list is ever collected."""
+    shuffle, and no row list is ever collected. The struct holds each field
+    once: fields that are equal within a key, or compared earlier, cannot
+    decide a later tie."""
     valid = rules.valid_timestamp("updated_at")
-    order = F.struct(
-        valid.alias("_valid"),
-        F.when(valid, F.col("updated_at")).alias("_updated"),
-        F.col("report_status").alias("_status"),
-        F.col("reported_at").alias("_reported"),
-        F.struct(*[F.col(c) for c in layout]).alias("_row"),
-    )
-    best = F.max(F.struct(order.alias("o"), *[F.col(c) for c in out if c not in keys]))
+    first = ["report_status", "reported_at"]
+    rest = [c for c in layout if c not in first and c not in keys]
+    best = F.max(F.struct(valid.alias("_valid"), F.when(valid, F.col("updated_at")).alias("_updated"), *first, *rest))
     picked = candidates.groupBy(*keys).agg(best.alias("_b"))
     return picked.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in out if c not in keys])
 

@@ -20,6 +20,22 @@ def test_merging_twice_changes_nothing(spark, odd_folder, name):
         assert_same_as_sql(job(spark, odd_folder), con, sql)
 
 
+def test_the_newest_version_decides_ties_field_by_field(spark):
+    layout = ["note", "day", "updated_at", "report_status", "reported_at"]
+    # Made up for the test: valid, damaged and missing timestamps.
+    rows = [
+        ("a", None, "2024-01-01 00:00:00", "0", "x"), ("z", None, "2023-01-01 00:00:00", "9", "z"),
+        ("z", "d1", "2024-13-01 00:00:00", "0", None), ("a", "d1", None, "1", None), ("b", "d1", None, "1", None),
+        ("c", "d2", "soon", "1", "x"), ("c", "d2", "sooner", "1", "x"), (None, "d2", "zzz", "1", "x"), (None, "d2", "zzz", None, "y"),
+        (None, "d3", None, None, None), (None, "d3", None, None, None),
+    ]
+    found = exports.newest_version(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in layout)), ["day"], layout, layout)
+    assert {tuple(r[c] for c in layout) for r in found.collect()} == {rows[0], rows[4], rows[6], rows[9]}
+    assert found.count() == 4
+    # Every field travels once to the task that compares it.
+    assert found._jdf.queryExecution().analyzed().toString().count("note, note#") == 1
+
+
 def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
     def newest(rows):
         return rows.groupBy("k").agg(F.max("v").alias("v"))
