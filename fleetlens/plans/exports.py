Merge new records into a state with one shuffle of its old rows

Symptom: sale_state_merge moved every old row of a rewritten bucket twice: once to compare it by key, once more to write it with its bucket.
Evidence: On 0.04 GB, with narrow rows in the comparison, the merge of the export wrote 90 MB of shuffle to compare and 80 MB to place the same rows.
Fix: The new rows are first reduced to one per key. Old and new rows then go to their bucket's task, which compares and writes them. No key has more than two rows there, so a key with many repeats stays cheap.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 462 s, shuffle 4.17 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.23 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 243 -> 218 MB; at 6 GB of input CPU 2252 -> 1609 s, shuffle 25.01 -> 14.82 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 7.26 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 578 -> 526 s, shuffle 4.16 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 243 -> 218 MB.

@@ -35,7 +35,7 @@ from fleetlens.sources.dumps import (
     parse_lines,
     split_fields,
 )
-from fleetlens.sources.state import BucketedState
+from fleetlens.sources.state import BUCKET, BucketedState
 
 # Lines whose event is more than this many days before the export day are
 # late.
@@ -139,7 +139,7 @@ def merged_state(
     full = list(dict.fromkeys([*keys, *layout]))
     state = BucketedState(
         spark, os.path.join(root or os.path.join(state_root(spark), "current-state", table), start), keys,
-        lambda rows: newest_version(rows, keys, layout, full),
+        lambda rows: newest_version(rows, [BUCKET, *keys], layout, [BUCKET, *full]),
     )
 
     def keyed(rows: DataFrame) -> DataFrame:

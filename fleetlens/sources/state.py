@@ -20,8 +20,9 @@ BUCKET = "key_bucket"
 
 class BucketedState:
     """The state under ``root``. ``newest`` reduces rows to one per key and
-    keeps their columns. ``buckets`` must stay the same for one root; a bucket
-    should fit into a few tasks."""
+    keeps their columns. If it groups by ``BUCKET`` as well as the keys, a merge
+    moves the rows it rewrites only once. ``buckets`` must stay the same for one
+    root; a bucket should fit into a few tasks."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], newest: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS):
         self.spark, self.root, self.keys, self.newest, self.buckets = spark, root.rstrip("/"), list(keys), newest, buckets
@@ -40,17 +41,27 @@ class BucketedState:
         """The current rows, or None before the first merge."""
         return self._read(self.versions())
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket."""
+        if BUCKET in rows.columns:
+            return rows
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
     def merge(self, rows: DataFrame) -> None:
         """Insert rows with new keys and replace older rows of known ones."""
-        dealt = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        dealt = self._dealt(rows)
         touched = {r[0] for r in dealt.select(BUCKET).distinct().collect()}  # at most one for each bucket
         if not touched:
             return
         versions = self.versions()
         before = self._read({bucket: version for bucket, version in versions.items() if bucket in touched})
-        merged = self.newest(rows if before is None else before.unionByName(rows.select(*before.columns)))
+        # The new rows come down to one per key first. With the old row that makes
+        # two at most, so whole buckets can be compared where they are written.
+        merged = self.newest(dealt)
+        if before is not None:
+            both = before.unionByName(merged.select(*before.columns))
+            merged = self.newest(self._dealt(both).repartition(BUCKET))
         number = max(sinks.numbered_folders(self.spark, f"{self.root}/data"), default=0) + 1
-        placed = merged.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
-        placed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/data/version={number}")
+        self._dealt(merged).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/data/version={number}")
         now = versions | dict.fromkeys(touched, number)
         sinks.replace_table(self.spark.createDataFrame(sorted(now.items()), "bucket int, version int"), f"{self.root}/manifest")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from conftest import assert_same_as_sql, duck_over, rows_of
-from fleetlens.catalog import Tables
+from fleetlens.catalog import SALE, Tables
 from fleetlens.plans import audits, exports
 from fleetlens.sources import sinks
-from fleetlens.sources.state import BucketedState
+from fleetlens.sources.state import BUCKET, BucketedState
 
 
 @pytest.mark.parametrize("name", ["production", "sale"])
@@ -56,6 +59,36 @@ def test_a_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert rows_of(state.read().select("k", "v")) == rows_of(rows([*((k, 7 if k == 5 else 1) for k in range(100)), (1000, 2)]))
 
 
+def test_a_merge_moves_old_rows_once(spark, odd_folder, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    state = exports.merged_state(spark, odd_folder, SALE, "veh_sale", ["vin_key", "sale_date"], root=str(tmp_path))
+    assert "key_bucket" not in state.columns
+    [merge] = [plan for plan in plans if "Union" in plan]
+    assert merge.split("Union")[0].count("Exchange") == 1
+    # One file for each bucket that a merge writes.
+    files = [os.path.dirname(name) for name in state.inputFiles()]
+    assert len(files) == len(set(files)) > 1
+
+
+def test_a_merge_keeps_one_row_for_missing_and_repeated_keys(spark, tmp_path):
+    def newest(rows):
+        return rows.groupBy(BUCKET, "k", "day").agg(F.max("v").alias("v"))
+
+    def rows(values):
+        return spark.createDataFrame(values, "k string, day string, v long")
+
+    state = BucketedState(spark, str(tmp_path), ["k", "day"], newest, buckets=4)
+    state.merge(rows([("a", None, 1), ("a", None, 1), ("a", "d", None), (None, None, 3), ("", "", 1)]))
+    state.merge(rows([("a", None, 2), ("a", None, 2), (None, None, 1), ("a", "d", None), ("", None, None)]))
+    assert rows_of(state.read().select("k", "day", "v")) == rows_of(rows([("a", None, 2), ("a", "d", None), (None, None, 3), ("", "", 1), ("", None, None)]))
+
+
 def test_a_failed_merge_leaves_the_state(spark, tmp_path):
     state = BucketedState(spark, str(tmp_path), ["k"], lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), buckets=4)
     state.merge(spark.createDataFrame([(1, 1), (2, 1)], "k long, v long"))
