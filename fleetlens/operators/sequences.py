Stitch only the groups cut by a piece in ordered histories

Symptom: vin_ownership_history shuffled about four times the size of its input.
Evidence: On 0.03 GB it wrote 121 MB of shuffle and read 139. More than half came after the rows were numbered: a table of every vehicle's first and last entry in each piece was built and joined back to all rows.
Fix: Pieces are contiguous, so only a piece's first and last vehicle can go on in another piece. Only these, at most two for each piece, are now summarised and broadcast to the numbered rows. A vehicle with a long history is still spread over many tasks.
Effect: at 1 GB of input CPU 261 -> 262 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.39 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 126 -> 84 MB; at 6 GB of input CPU 722 -> 510 s, shuffle 7.31 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 316 -> 209 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -5,8 +5,9 @@ A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 one vehicle with millions of entries would be one straggler. Here the rows
 are range-partitioned on the full sort key instead: Spark samples that key,
 so a hot group is cut into contiguous pieces spread over many tasks. Each
-piece is numbered on its own, and a small table with one row per (group,
-piece) (its row count and its first and last row) stitches the pieces
+piece is numbered on its own. Only the first and the last group of a piece can
+go on in another piece, so a small table with at most two rows per piece (the
+group's row count there and its first and last row) stitches the pieces
 together: the offset of a piece is the row count of the pieces before it,
 and the first and last rows of a piece take their neighbours from the pieces
 on either side.
@@ -66,12 +67,20 @@ def with_neighbours(
     numbered.write.parquet(folder)
     local = spark.read.parquet(folder)
 
-    # One row per (key, piece). Structs compare field by field with NULL
-    # lowest, the same order as ``sort_cols``.
+    # The groups at the ends of each piece, at most two for each shuffle
+    # partition whatever the number of rows, so this table and those made from
+    # it are broadcast. Structs compare field by field with NULL lowest, the
+    # same order as ``sort_cols``.
+    ends = local.groupBy(PIECE).agg(
+        F.min(F.struct(F.col(key).alias("k"))).alias("__lowest"), F.max(F.struct(F.col(key).alias("k"))).alias("__highest")
+    )
+    at_ends = local.join(F.broadcast(ends), PIECE).where(
+        F.col(key).eqNullSafe(F.col("__lowest.k")) | F.col(key).eqNullSafe(F.col("__highest.k"))
+    )
     position = F.struct(*[F.col(c) for c in order])
     first = F.min(F.struct(position.alias("p"), F.col(next_of).alias("v")))
     last = F.max(F.struct(position.alias("p"), F.col(previous_of).alias("v")))
-    piece_stats = local.groupBy(key, PIECE).agg(
+    piece_stats = at_ends.groupBy(key, PIECE).agg(
         F.count(F.lit(1)).alias("__n"), first.alias("__first"), last.alias("__last")
     )
     across = Window.partitionBy(key).orderBy(PIECE)
@@ -86,8 +95,9 @@ def with_neighbours(
 
     # NULL is a group of its own, so the key is matched null-safely.
     joined = local.join(
-        stitched,
+        F.broadcast(stitched),
         F.col(key).eqNullSafe(F.col("__s_key")) & (F.col(PIECE) == F.col("__s_piece")),
+        "left",
     )
     previous: Column = F.when(F.col(local_seq) == 1, F.col("__prev_piece_last")).otherwise(
         F.col(local_prev)
@@ -97,7 +107,7 @@ def with_neighbours(
     )
     return joined.select(
         *df.columns,
-        (F.col("__offset") + F.col(local_seq)).cast("int").alias("seq"),
+        (F.coalesce("__offset", F.lit(0)) + F.col(local_seq)).cast("int").alias("seq"),
         previous.alias(f"previous_{previous_of}"),
         following.alias(f"next_{next_of}"),
     )

@@ -62,6 +62,35 @@ def test_matches_brute_force(spark, pieces):
     assert result == _expected(rows)
 
 
+def _neighbours(spark, rows, pieces):
+    df = spark.createDataFrame(rows, "vin_key string, sale_date date, owner_id string")
+    found = with_neighbours(df, "vin_key", ["sale_date", "owner_id"], "owner_id", "sale_date", pieces)
+    return found.select("vin_key", "sale_date", "owner_id", "seq", "previous_owner_id", "next_sale_date")
+
+
+def test_only_groups_cut_by_a_piece_are_joined(spark):
+    """Numbered rows stay where they are, however large the table."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _neighbours(spark, _rows(), 16)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert {tuple(r) for r in found.collect()} == set(_expected(_rows()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("key", [None, "", "V"])
+def test_one_group_over_all_pieces(spark, key):
+    base = dt.date(2020, 1, 1)
+    rows = [(key, base + dt.timedelta(days=i // 2), f"o{i}" if i % 2 else None) for i in range(80)]
+    assert {tuple(r) for r in _neighbours(spark, rows, 8).collect()} == set(_expected(rows))
+
+
+def test_no_rows(spark):
+    assert _neighbours(spark, [], 8).collect() == []
+
+
 def test_hot_group_is_split(spark):
     df = spark.createDataFrame(_rows(), "vin_key string, sale_date date, owner_id string")
     pieces = (
