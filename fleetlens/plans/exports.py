Sort new records by their keys alone when merging them into a state

Symptom: sale_state_merge spilled more on a large table since new rows are grouped by bucket as well as by key.
Evidence: With 4.9 million sale rows, Spark's event log showed 515 MB spilled in the first stage that picks the newest version, against 122 MB when it grouped by key alone.
Fix: New rows are grouped by their keys only. The bucket joins the grouping where rows are already in their bucket's task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 462 s, shuffle 4.17 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.23 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 243 -> 218 MB; at 6 GB of input CPU 2252 -> 1609 s, shuffle 25.01 -> 14.82 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 7.26 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 578 -> 526 s, shuffle 4.16 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 243 -> 218 MB.

@@ -137,9 +137,13 @@ def merged_state(
     tables, (_, layout) = Tables(spark, folder), EXPORT_KINDS[kind]
     start = hashlib.sha1(repr(file_versions(tables[table])).encode()).hexdigest()[:16]
     full = list(dict.fromkeys([*keys, *layout]))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        placed = [BUCKET] if BUCKET in rows.columns else []
+        return newest_version(rows, [*placed, *keys], layout, [*placed, *full])
+
     state = BucketedState(
-        spark, os.path.join(root or os.path.join(state_root(spark), "current-state", table), start), keys,
-        lambda rows: newest_version(rows, [BUCKET, *keys], layout, [BUCKET, *full]),
+        spark, os.path.join(root or os.path.join(state_root(spark), "current-state", table), start), keys, newest
     )
 
     def keyed(rows: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ BUCKET = "key_bucket"
 
 class BucketedState:
     """The state under ``root``. ``newest`` reduces rows to one per key and
-    keeps their columns. If it groups by ``BUCKET`` as well as the keys, a merge
-    moves the rows it rewrites only once. ``buckets`` must stay the same for one
-    root; a bucket should fit into a few tasks."""
+    keeps their columns. Where the rows have a column ``BUCKET``, they are in the
+    task of their bucket, and stay there if ``newest`` groups by it as well.
+    ``buckets`` must stay the same for one root; a bucket should fit into a few
+    tasks."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], newest: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS):
         self.spark, self.root, self.keys, self.newest, self.buckets = spark, root.rstrip("/"), list(keys), newest, buckets
@@ -49,15 +50,14 @@ class BucketedState:
 
     def merge(self, rows: DataFrame) -> None:
         """Insert rows with new keys and replace older rows of known ones."""
-        dealt = self._dealt(rows)
-        touched = {r[0] for r in dealt.select(BUCKET).distinct().collect()}  # at most one for each bucket
+        touched = {r[0] for r in self._dealt(rows).select(BUCKET).distinct().collect()}  # at most one for each bucket
         if not touched:
             return
         versions = self.versions()
         before = self._read({bucket: version for bucket, version in versions.items() if bucket in touched})
         # The new rows come down to one per key first. With the old row that makes
         # two at most, so whole buckets can be compared where they are written.
-        merged = self.newest(dealt)
+        merged = self.newest(rows)
         if before is not None:
             both = before.unionByName(merged.select(*before.columns))
             merged = self.newest(self._dealt(both).repartition(BUCKET))

@@ -12,7 +12,7 @@ from conftest import assert_same_as_sql, duck_over, rows_of
 from fleetlens.catalog import SALE, Tables
 from fleetlens.plans import audits, exports
 from fleetlens.sources import sinks
-from fleetlens.sources.state import BUCKET, BucketedState
+from fleetlens.sources.state import BucketedState
 
 
 @pytest.mark.parametrize("name", ["production", "sale"])
@@ -71,6 +71,8 @@ def test_a_merge_moves_old_rows_once(spark, odd_folder, tmp_path, monkeypatch):
     assert "key_bucket" not in state.columns
     [merge] = [plan for plan in plans if "Union" in plan]
     assert merge.split("Union")[0].count("Exchange") == 1
+    # New rows are sorted by their keys alone before they are moved.
+    assert "Aggregate(key=[vin_key" in merge.split("Union")[1] and "Aggregate(key=[key_bucket" not in merge.split("Union")[1]
     # One file for each bucket that a merge writes.
     files = [os.path.dirname(name) for name in state.inputFiles()]
     assert len(files) == len(set(files)) > 1
@@ -78,7 +80,7 @@ def test_a_merge_moves_old_rows_once(spark, odd_folder, tmp_path, monkeypatch):
 
 def test_a_merge_keeps_one_row_for_missing_and_repeated_keys(spark, tmp_path):
     def newest(rows):
-        return rows.groupBy(BUCKET, "k", "day").agg(F.max("v").alias("v"))
+        return rows.groupBy(*[c for c in rows.columns if c != "v"]).agg(F.max("v").alias("v"))
 
     def rows(values):
         return spark.createDataFrame(values, "k string, day string, v long")
